@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlens.operators import kpis, periods, reshape, slices
+from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.common import SELECTIONS, facts_of, materialize
 from corridorlens.sources.tables import read_table
 
@@ -124,3 +125,51 @@ def dashboard_slice_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("request_id", "view", "row")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FACET_VALUES_SQL = sql.FACTS + """SELECT DISTINCT 'corridor' AS facet, corridor AS value FROM facts
+UNION SELECT DISTINCT 'payout_method', payout_method FROM facts
+UNION SELECT DISTINCT 'status', status FROM facts"""
+
+FACET_BOUNDS_SQL = sql.FACTS + """SELECT CAST(min(initiated_at) AS DATE) AS first_date,
+  CAST(max(initiated_at) AS DATE) AS last_date,
+  coalesce(min(amount_usd) FILTER (WHERE amount_is_valid), 0.0) AS amount_min,
+  coalesce(max(amount_usd) FILTER (WHERE amount_is_valid), 2500.0) AS amount_max FROM facts"""
+
+SLICE_HEADLINE_KPIS_SQL = sql.FACTS + sql.PAIRS + f""", h AS (
+  SELECT request_id, count(*) AS total, count(*) FILTER (WHERE is_completed) AS completed,
+    count(*) FILTER (WHERE is_failed) AS failed,
+    {sql.pct("count(*) FILTER (WHERE is_completed)", "count(*)")} AS completed_pct,
+    {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failed_pct,
+    {sql.rnd(sql.mean(f"CASE WHEN {sql.SETTLED} THEN amount_usd END"), 2)} AS atv_usd
+  FROM p GROUP BY request_id)
+SELECT r.request_id, coalesce(h.total, 0) AS total, coalesce(h.completed, 0) AS completed,
+  coalesce(h.failed, 0) AS failed, h.completed_pct, h.failed_pct, h.atv_usd
+FROM slice_requests r LEFT JOIN h USING (request_id)"""
+
+SLICE_DROPOFF_RATE_SQL = sql.FACTS + sql.PAIRS + f"""SELECT request_id, corridor, count(*) AS total_transactions,
+  count(*) FILTER (WHERE is_dropped_off) AS dropped_off,
+  {sql.pct("count(*) FILTER (WHERE is_dropped_off)", "count(*)")} AS dropoff_rate_pct
+FROM p GROUP BY request_id, corridor"""
+
+SLICE_ATV_TREND_SQL = sql.FACTS + sql.PAIRS + ", " + sql.trend_body("pa", "request_id, corridor")
+
+SLICE_TOP_PROBLEM_LANES_SQL = sql.FACTS + sql.PAIRS + ", s AS (WITH " + sql.risk_body(
+    "pa", "request_id, corridor, payout_method"
+) + """),
+k AS (SELECT s.*, q.top_n, CAST(row_number() OVER (PARTITION BY s.request_id
+        ORDER BY risk_score DESC, corridor, payout_method) AS INTEGER) AS rank
+      FROM s JOIN slice_requests q USING (request_id))
+SELECT request_id, rank, corridor, payout_method, volume, atv_change_pct, failure_rate_pct, risk_score,
+  est_recoverable_monthly_usd FROM k WHERE rank <= top_n"""
+
+SLICE_FAILURE_MATRIX_SQL = sql.FACTS + sql.PAIRS + f""", f AS (
+  SELECT request_id, corridor, payout_method,
+    {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failure_rate_pct
+  FROM p GROUP BY request_id, corridor, payout_method)
+SELECT request_id, corridor,
+""" + ",\n".join(
+    f"  max(failure_rate_pct) FILTER (WHERE payout_method = '{m}') AS {m}" for m in reshape.PAYOUT_METHODS
+) + "\nFROM f GROUP BY request_id, corridor"

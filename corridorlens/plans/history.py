@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corridorlens.functions.columns import FACT_COLUMNS
 from corridorlens.operators import archive, kpis, periods
+from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.common import ARCHIVE, facts_of, materialize, new_work_path
 from corridorlens.sources.facts import write_facts
 from corridorlens.sources.tables import read_table
@@ -55,3 +56,33 @@ def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Older fact rows replaced by later snapshots, with status and stage before and after."""
     old = read_table(spark, base_dir, ARCHIVE)
     return archive.replaced_rows(old, facts_of(spark, base_dir)).orderBy("transaction_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FACT_LIST = ", ".join(FACT_COLUMNS)
+
+UPGRADE_ARCHIVE_FACTS_SQL = (
+    "SELECT " + _FACT_LIST.replace("amount_is_valid", "amount_usd IS NOT NULL AS amount_is_valid")
+    + " FROM transfer_archive"
+)
+
+_MERGED = sql.FACTS + f""", old AS ({UPGRADE_ARCHIVE_FACTS_SQL}),
+u AS (SELECT {_FACT_LIST}, 0 AS src FROM old UNION ALL SELECT {_FACT_LIST}, 1 AS src FROM facts),
+w AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {sql.rank('status')} DESC,
+        (initiated_at IS NULL) DESC, initiated_at DESC, src DESC) AS rn FROM u),
+merged AS (SELECT {_FACT_LIST} FROM w WHERE rn = 1)
+"""
+
+UPSERT_FACT_ARCHIVE_SQL = _MERGED + "SELECT * FROM merged"
+
+ARCHIVE_ATV_BY_PAYOUT_METHOD_SQL = f"""WITH old AS ({UPGRADE_ARCHIVE_FACTS_SQL})
+SELECT payout_method, count(*) AS completed_count, {sql.rnd(sql.mean('amount_usd'), 2)} AS atv_usd
+FROM old WHERE is_completed AND amount_is_valid GROUP BY payout_method"""
+
+COMBINED_ATV_TREND_SQL = _MERGED + f", {sql.anchored('merged')},\n" + sql.trend_body("a", "corridor")
+
+LATE_UPDATE_AUDIT_SQL = _MERGED + """, won AS (SELECT transaction_id, src FROM w WHERE rn = 1)
+SELECT o.transaction_id, o.status AS old_status, f.status AS new_status,
+  o.lifecycle_stage AS old_stage, f.lifecycle_stage AS new_stage
+FROM old o JOIN facts f USING (transaction_id) JOIN won USING (transaction_id) WHERE won.src = 1"""

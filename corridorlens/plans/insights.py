@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corridorlens.operators import analysis, kpis, model
+from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.common import facts_of, materialize, raw_events
 
 
@@ -53,3 +54,40 @@ def failure_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = materialize(spark, facts_of(spark, base_dir), "model-facts")
     fitted, rows = model.fit_failure_model(facts)
     return model.lane_failure_propensity(fitted, rows)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LIFECYCLE_FUNNEL_SQL = sql.FACTS + f""", c AS (SELECT corridor, lifecycle_stage, count(*) AS transfers
+  FROM facts GROUP BY corridor, lifecycle_stage)
+SELECT corridor, lifecycle_stage, transfers,
+  {sql.pct("transfers", "sum(transfers) OVER (PARTITION BY corridor)")} AS share_pct FROM c"""
+
+COMPLETION_TIME_BY_LANE_SQL = sql.FACTS + """SELECT corridor, payout_method, count(*) AS completed_timed,
+  avg(time_to_completion_hours) AS mean_hours, min(time_to_completion_hours) AS min_hours,
+  max(time_to_completion_hours) AS max_hours
+FROM facts WHERE time_to_completion_hours IS NOT NULL GROUP BY corridor, payout_method"""
+
+DAILY_CORRIDOR_ATV_SQL = sql.FACTS + f"""SELECT corridor, initiated_date, count(*) AS settled,
+  {sql.rnd("CAST(sum(CAST(amount_usd AS DECIMAL(38,6))) AS DOUBLE)", 2)} AS value_usd,
+  {sql.rnd(sql.mean("amount_usd"), 2)} AS atv_usd
+FROM facts WHERE {sql.SETTLED} AND initiated_date IS NOT NULL GROUP BY corridor, initiated_date"""
+
+SPEED_AMOUNT_CORRELATION_SQL = sql.FACTS + """SELECT delivery_speed_label, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND var_pop(amount_usd) > 0 AND var_pop(CAST(is_failed AS DOUBLE)) > 0
+       THEN corr(amount_usd, CAST(is_failed AS DOUBLE)) END AS corr
+FROM facts WHERE amount_is_valid AND isfinite(amount_usd) GROUP BY delivery_speed_label"""
+
+DAILY_ATV_ANOMALIES_SQL = sql.FACTS + f""", d AS (
+  SELECT corridor, initiated_date, {sql.mean("amount_usd")} AS atv
+  FROM facts WHERE {sql.SETTLED} AND initiated_date IS NOT NULL GROUP BY corridor, initiated_date),
+b AS (
+  SELECT x.corridor, x.initiated_date, x.atv, CAST(count(y.atv) AS INTEGER) AS baseline_days,
+    avg(y.atv) AS baseline_mean, stddev_samp(y.atv) AS baseline_sd
+  FROM d x JOIN d y ON x.corridor = y.corridor
+    AND y.initiated_date >= x.initiated_date - INTERVAL 28 DAY AND y.initiated_date < x.initiated_date
+  GROUP BY x.corridor, x.initiated_date, x.atv)
+SELECT corridor, initiated_date, atv, baseline_days, baseline_mean, baseline_sd,
+  CASE WHEN baseline_sd <> 0 THEN (atv - baseline_mean) / baseline_sd END AS z,
+  coalesce(abs(CASE WHEN baseline_sd <> 0 THEN (atv - baseline_mean) / baseline_sd END) >= 3, false) AS is_anomaly
+FROM b WHERE baseline_days >= 7"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corridorlens.operators import kpis, periods, reshape
+from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.common import facts_of, materialize
 
 
@@ -130,3 +131,70 @@ def _section_order(name: str) -> list:
         "top_problem_lanes": [F.asc("rank")],
     }
     return orders[name]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DROPOFF_RATE_BY_CORRIDOR_SQL = sql.FACTS + f"""SELECT corridor, count(*) AS total_transactions,
+  count(*) FILTER (WHERE is_dropped_off) AS dropped_off,
+  {sql.pct("count(*) FILTER (WHERE is_dropped_off)", "count(*)")} AS dropoff_rate_pct
+FROM facts GROUP BY corridor"""
+
+ATV_BY_PAYOUT_METHOD_SQL = sql.FACTS + f"""SELECT payout_method, count(*) AS completed_count,
+  {sql.rnd(sql.mean("amount_usd"), 2)} AS atv_usd
+FROM facts WHERE {sql.SETTLED} GROUP BY payout_method"""
+
+FAILURE_RATE_BY_LANE_SQL = sql.FACTS + f"""SELECT corridor, payout_method, count(*) AS total,
+  count(*) FILTER (WHERE is_failed) AS failed,
+  {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failure_rate_pct
+FROM facts GROUP BY corridor, payout_method"""
+
+WORST_FAILING_LANES_SQL = sql.FACTS + f""", f AS ({FAILURE_RATE_BY_LANE_SQL[len(sql.FACTS):]})
+SELECT CAST(row_number() OVER (ORDER BY failure_rate_pct DESC, corridor, payout_method) AS INTEGER) AS rank, *
+FROM f ORDER BY rank LIMIT 10"""
+
+SPEED_FAILURE_PROFILE_SQL = sql.FACTS + f"""SELECT delivery_speed_label,
+  {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failure_rate_pct,
+  {sql.rnd(sql.mean(f"CASE WHEN {sql.SETTLED} THEN amount_usd END"), 2)} AS atv_usd,
+  count(*) AS count
+FROM facts GROUP BY delivery_speed_label"""
+
+HEADLINE_KPIS_SQL = sql.FACTS + f"""SELECT count(*) AS total,
+  count(*) FILTER (WHERE is_completed) AS completed, count(*) FILTER (WHERE is_failed) AS failed,
+  {sql.pct("count(*) FILTER (WHERE is_completed)", "count(*)")} AS completed_pct,
+  {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failed_pct,
+  {sql.rnd(sql.mean(f"CASE WHEN {sql.SETTLED} THEN amount_usd END"), 2)} AS atv_usd
+FROM facts"""
+
+TREND_ANCHOR_SQL = sql.FACTS + f""", m AS (SELECT max(initiated_at) FILTER (WHERE {sql.SETTLED}) AS anchor FROM facts)
+SELECT anchor, anchor - INTERVAL 30 DAY AS last_start, anchor - INTERVAL 60 DAY AS prior_start FROM m"""
+
+ATV_TREND_BY_CORRIDOR_SQL = sql.FACTS + f", {sql.anchored('facts')},\n" + sql.trend_body("a", "corridor")
+
+LANE_RISK_SCORES_SQL = sql.FACTS + f", {sql.anchored('facts')},\n" + sql.risk_body("a", "corridor, payout_method")
+
+TOP_PROBLEM_LANES_SQL = (
+    sql.FACTS
+    + f", {sql.anchored('facts')},\n"
+    + "s AS (WITH "
+    + sql.risk_body("a", "corridor, payout_method")
+    + """)
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, corridor, payout_method) AS INTEGER) AS rank,
+  corridor, payout_method, volume, atv_change_pct, failure_rate_pct, risk_score, est_recoverable_monthly_usd
+FROM s ORDER BY rank LIMIT 3"""
+)
+
+PERIOD_MEMBERSHIP_SQL = sql.FACTS + f", {sql.anchored('facts')}\n" + """SELECT transaction_id,
+  CASE WHEN initiated_at >= last_start THEN 'last'
+       WHEN initiated_at >= prior_start AND initiated_at < last_start THEN 'prior' END AS period
+FROM a"""
+
+FAILURE_MATRIX_SQL = sql.FACTS + f""", f AS ({FAILURE_RATE_BY_LANE_SQL[len(sql.FACTS):]})
+SELECT corridor,
+""" + ",\n".join(
+    f"  max(failure_rate_pct) FILTER (WHERE payout_method = '{m}') AS {m}" for m in reshape.PAYOUT_METHODS
+) + "\nFROM f GROUP BY corridor"
+
+TREND_LONG_SQL = sql.FACTS + f", {sql.anchored('facts')},\n" + "tr AS (WITH " + sql.trend_body("a", "corridor") + """)
+SELECT corridor, 'Prior 30 days' AS period, atv_prior_30d AS atv_usd FROM tr
+UNION ALL SELECT corridor, 'Last 30 days', atv_last_30d FROM tr"""
