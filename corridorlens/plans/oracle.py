@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from corridorlens.streaming import jobs as streaming_jobs
 from corridorlens.plans import cleaning, dashboard, history, insights, reports
 
 ORACLE_SQL = {
@@ -48,4 +49,9 @@ ORACLE_SQL = {
     "daily_corridor_atv": insights.DAILY_CORRIDOR_ATV_SQL,
     "speed_amount_correlation": insights.SPEED_AMOUNT_CORRELATION_SQL,
     "daily_atv_anomalies": insights.DAILY_ATV_ANOMALIES_SQL,
+    "stream_transfer_log": cleaning.CLEAN_TRANSFER_LOG_SQL,
+    "stream_dropoff_by_corridor": reports.DROPOFF_RATE_BY_CORRIDOR_SQL,
+    "stream_headline_kpis": reports.HEADLINE_KPIS_SQL,
+    "stream_quality_counts": cleaning.QUALITY_COUNTS_SQL,
+    "stream_hourly_arrivals": streaming_jobs.STREAM_HOURLY_ARRIVALS_SQL,
 }
