@@ -201,6 +201,46 @@ def build_facts(
     return clean_snapshots(survivors, low, high)
 
 
+# Raw columns each fact column is computed from.
+FACT_SOURCES = {
+    "corridor": ("send_country", "receive_country"),
+    "amount_is_valid": ("amount_usd",),
+    "is_completed": ("status",),
+    "is_failed": ("status",),
+    "is_dropped_off": ("status",),
+    "timestamps_consistent": STAGE_COLUMNS,
+    "time_to_completion_hours": ("status", *STAGE_COLUMNS),
+    "lifecycle_stage": ("status", *STAGE_COLUMNS),
+    "initiated_date": ("initiated_at",),
+}
+
+
+def raw_columns_for(fact_columns: Sequence[str], tie_breakers: Sequence[str] = ("event_seq",)) -> list[str]:
+    """Raw columns needed to compute ``fact_columns``, plus the survivor sort key."""
+    needed = ["transaction_id", "status", "initiated_at", *tie_breakers]
+    for c in fact_columns:
+        needed.extend(FACT_SOURCES.get(c, (c,)))
+    return list(dict.fromkeys(needed))
+
+
+def build_fact_columns(
+    raw: DataFrame, fact_columns: Sequence[str], tie_breakers: Sequence[str] = ("event_seq",)
+) -> DataFrame:
+    """Only the named fact columns of ``build_facts``, computed from only the raw columns they need.
+
+    The surviving snapshot carries just those raw columns through the
+    deduplication shuffle, so a KPI over a few columns neither reads nor
+    shuffles the rest (such as long junk labels). Raw columns that are not
+    needed are absent until after the shuffle and never reach the output.
+    """
+    require_columns(raw, RAW_TEXT_COLUMNS, "raw transfer log")
+    keep = [c for c in raw_columns_for(fact_columns, tie_breakers) if c in raw.columns]
+    survivors = pick_survivors(raw.select(*keep), tie_breakers)
+    absent = {c: F.lit(None).cast("string") for c in RAW_TEXT_COLUMNS if c not in keep}
+    cleaned = clean_snapshots(survivors.withColumns(absent))
+    return cleaned.select(*fact_columns)
+
+
 def distinct_snapshots(raw: DataFrame, key: str = "event_seq") -> DataFrame:
     """One row per snapshot key; exact copies of a snapshot share the key and collapse to one."""
     return raw.dropDuplicates([key])

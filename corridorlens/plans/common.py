@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corridorlens.operators.clean import build_facts
+from corridorlens.operators.clean import build_fact_columns, build_facts
 from corridorlens.sources.tables import InputError, read_table
 
 RAW_LOG = "transfer_events"
@@ -21,9 +21,22 @@ def raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_LOG)
 
 
-def facts_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lazily cleaned fact table of the raw log in ``base_dir`` (one row per transfer)."""
-    return build_facts(raw_events(spark, base_dir))
+def facts_of(
+    spark: SparkSession,
+    base_dir: str,
+    columns: tuple[str, ...] | None = None,
+    stored: bool = False,
+) -> DataFrame:
+    """Cleaned fact table of the raw log in ``base_dir`` (one row per transfer).
+
+    ``columns`` limits it to the fact columns a query needs, so only their raw
+    sources are read and shuffled. With ``stored`` the table is written once to
+    the shared folder, for queries that scan it more than once (the period
+    anchor is a second scan), so the deduplication shuffle runs once.
+    """
+    raw = raw_events(spark, base_dir)
+    facts = build_facts(raw) if columns is None else build_fact_columns(raw, columns)
+    return materialize(spark, facts, "facts") if stored else facts
 
 
 def shared_folder(spark: SparkSession) -> str:

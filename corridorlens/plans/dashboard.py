@@ -21,15 +21,30 @@ from corridorlens.sources.tables import read_table
 
 BY = ("request_id",)
 
+# Fact columns the dashboard views read.
+DASHBOARD_COLUMNS = (
+    "transaction_id",
+    "corridor",
+    "payout_method",
+    "delivery_speed_label",
+    "status",
+    "amount_usd",
+    "amount_is_valid",
+    "initiated_at",
+    "is_completed",
+    "is_failed",
+    "is_dropped_off",
+)
+
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct corridors, payout methods and statuses on offer."""
-    return slices.facet_values(facts_of(spark, base_dir))
+    return slices.facet_values(facts_of(spark, base_dir, ("corridor", "payout_method", "status")))
 
 
 def facet_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default day and amount ranges of the filters."""
-    return slices.facet_bounds(facts_of(spark, base_dir))
+    return slices.facet_bounds(facts_of(spark, base_dir, ("initiated_at", "amount_usd", "amount_is_valid")))
 
 
 @dataclass
@@ -44,7 +59,7 @@ class SelectionInput:
 
 def selection_input(spark: SparkSession, base_dir: str) -> SelectionInput:
     """Materialize the fact table and pair it with the saved selections of ``base_dir``."""
-    facts = materialize(spark, facts_of(spark, base_dir), "dashboard-facts")
+    facts = facts_of(spark, base_dir, DASHBOARD_COLUMNS, stored=True)
     selections = read_table(spark, base_dir, SELECTIONS)
     pairs = slices.selection_pairs(facts, selections)
     return SelectionInput(facts, selections, pairs, slices.selections_bounded(selections))

@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corridorlens.operators import analysis, kpis, model
 from corridorlens.plans import sql_parts as sql
-from corridorlens.plans.common import facts_of, materialize, raw_events
+from corridorlens.plans import reports
+from corridorlens.plans.common import facts_of, raw_events
+
+# Fact columns the failure model learns from.
+MODEL_COLUMNS = (
+    "transaction_id",
+    "corridor",
+    "payout_method",
+    "delivery_speed_label",
+    "amount_usd",
+    "amount_is_valid",
+    "is_failed",
+)
 
 
 def approx_distinct_ids_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,42 +28,50 @@ def approx_distinct_ids_by_corridor(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_completion_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completion-time percentiles per payout method."""
-    return analysis.approx_completion_hours_quantiles(facts_of(spark, base_dir))
+    return analysis.approx_completion_hours_quantiles(
+        facts_of(spark, base_dir, ("payout_method", "time_to_completion_hours"))
+    )
 
 
 def approx_amount_quantiles_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled amount percentiles per corridor and 30-day period."""
-    return analysis.approx_amount_quantiles_by_corridor(facts_of(spark, base_dir))
+    return analysis.approx_amount_quantiles_by_corridor(facts_of(spark, base_dir, reports.TREND, stored=True))
 
 
 def lifecycle_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfers per corridor by last lifecycle stage reached."""
-    return kpis.lifecycle_funnel(facts_of(spark, base_dir))
+    return kpis.lifecycle_funnel(facts_of(spark, base_dir, ("corridor", "lifecycle_stage")))
 
 
 def completion_time_by_lane(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completion-time statistics per lane."""
-    return kpis.completion_time_by_lane(facts_of(spark, base_dir))
+    return kpis.completion_time_by_lane(
+        facts_of(spark, base_dir, ("corridor", "payout_method", "time_to_completion_hours"))
+    )
 
 
 def daily_corridor_atv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily settled count, value and ATV per corridor."""
-    return kpis.daily_corridor_atv(facts_of(spark, base_dir))
+    return kpis.daily_corridor_atv(facts_of(spark, base_dir, ("corridor", "initiated_date", *reports.SETTLED_COLUMNS)))
 
 
 def speed_amount_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of amount with failure per delivery speed label."""
-    return kpis.speed_amount_correlation(facts_of(spark, base_dir))
+    return kpis.speed_amount_correlation(
+        facts_of(spark, base_dir, ("delivery_speed_label", "is_failed", "amount_usd", "amount_is_valid"))
+    )
 
 
 def daily_atv_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corridor days whose ATV departs from the trailing four-week baseline."""
-    return analysis.daily_atv_anomalies(facts_of(spark, base_dir))
+    return analysis.daily_atv_anomalies(
+        facts_of(spark, base_dir, ("corridor", "initiated_date", *reports.SETTLED_COLUMNS))
+    )
 
 
 def failure_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lanes ranked by the learned chance of failure, beside their observed failure share."""
-    facts = materialize(spark, facts_of(spark, base_dir), "model-facts")
+    facts = facts_of(spark, base_dir, MODEL_COLUMNS, stored=True)
     fitted, rows = model.fit_failure_model(facts)
     return model.lane_failure_propensity(fitted, rows)
 

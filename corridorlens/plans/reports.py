@@ -9,70 +9,76 @@ from corridorlens.operators import kpis, periods, reshape
 from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.common import facts_of, materialize
 
+# Fact columns each family of queries reads.
+SETTLED_COLUMNS = ("is_completed", "amount_is_valid", "amount_usd")
+LANE_FAILURE = ("corridor", "payout_method", "is_failed")
+TREND = ("corridor", "initiated_at", *SETTLED_COLUMNS)
+RISK = ("corridor", "payout_method", "is_failed", "initiated_at", *SETTLED_COLUMNS)
+
 
 def dropoff_rate_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of transfers per corridor that never completed."""
-    return kpis.dropoff_rate_by_corridor(facts_of(spark, base_dir))
+    return kpis.dropoff_rate_by_corridor(facts_of(spark, base_dir, ("corridor", "is_dropped_off")))
 
 
 def atv_by_payout_method(spark: SparkSession, base_dir: str) -> DataFrame:
     """ATV of settled transfers per payout method."""
-    return kpis.atv_by_payout_method(facts_of(spark, base_dir))
+    return kpis.atv_by_payout_method(facts_of(spark, base_dir, ("payout_method", *SETTLED_COLUMNS)))
 
 
 def failure_rate_by_lane(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failure rate per corridor and payout method."""
-    return kpis.failure_rate_by_lane(facts_of(spark, base_dir))
+    return kpis.failure_rate_by_lane(facts_of(spark, base_dir, LANE_FAILURE))
 
 
 def worst_failing_lanes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten lanes that fail most often."""
-    return kpis.worst_failing_lanes(facts_of(spark, base_dir))
+    return kpis.worst_failing_lanes(facts_of(spark, base_dir, LANE_FAILURE))
 
 
 def speed_failure_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failure rate and ATV per delivery speed label."""
-    return kpis.speed_failure_profile(facts_of(spark, base_dir))
+    return kpis.speed_failure_profile(facts_of(spark, base_dir, ("delivery_speed_label", "is_failed", *SETTLED_COLUMNS)))
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard headline figures over the whole fact table."""
-    return kpis.headline_kpis(facts_of(spark, base_dir))
+    return kpis.headline_kpis(facts_of(spark, base_dir, ("is_failed", *SETTLED_COLUMNS)))
 
 
 def trend_anchor(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data anchor and the starts of both comparison periods."""
-    return periods.trend_anchor(facts_of(spark, base_dir))
+    return periods.trend_anchor(facts_of(spark, base_dir, ("initiated_at", *SETTLED_COLUMNS)))
 
 
 def atv_trend_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
     """ATV per corridor, last 30 days against the 30 before."""
-    return periods.atv_trend_by_corridor(facts_of(spark, base_dir))
+    return periods.atv_trend_by_corridor(facts_of(spark, base_dir, TREND, stored=True))
 
 
 def lane_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk score and recoverable value of every lane with history in both periods."""
-    return periods.lane_risk_scores(facts_of(spark, base_dir))
+    return periods.lane_risk_scores(facts_of(spark, base_dir, RISK, stored=True))
 
 
 def top_problem_lanes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three lanes with the highest risk score."""
-    return periods.top_problem_lanes(facts_of(spark, base_dir))
+    return periods.top_problem_lanes(facts_of(spark, base_dir, RISK, stored=True))
 
 
 def period_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparison period of every transfer."""
-    return periods.period_membership(facts_of(spark, base_dir))
+    return periods.period_membership(facts_of(spark, base_dir, ("transaction_id", "initiated_at", *SETTLED_COLUMNS), stored=True))
 
 
 def failure_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lane failure rates as a corridor by payout-method grid."""
-    return reshape.failure_matrix(kpis.failure_rate_by_lane(facts_of(spark, base_dir)))
+    return reshape.failure_matrix(kpis.failure_rate_by_lane(facts_of(spark, base_dir, LANE_FAILURE)))
 
 
 def trend_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corridor ATV trend as one row per corridor and period."""
-    return reshape.trend_long(periods.atv_trend_by_corridor(facts_of(spark, base_dir)))
+    return reshape.trend_long(periods.atv_trend_by_corridor(facts_of(spark, base_dir, TREND, stored=True)))
 
 
 def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:

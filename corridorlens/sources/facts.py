@@ -9,15 +9,16 @@ from corridorlens.functions.columns import FACT_SCHEMA
 from corridorlens.sources.tables import InputError
 
 
-def write_facts(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+def write_facts(df: DataFrame, path: str, fmt: str = "parquet", nonempty: DataFrame | None = None) -> int:
     """Write a fact table to ``path``, replacing any earlier one; refuse an empty result.
 
-    Returns the number of rows written. Pass a materialized table (see
-    ``plans.common.materialize``): the emptiness check then reads stored rows
-    rather than recomputing the cleaning, and an empty result is refused
-    before anything is replaced.
+    Returns the number of rows written. An empty result is refused before
+    anything is replaced. ``nonempty`` may name a cheaper DataFrame that has
+    rows exactly when ``df`` has (for the fact table: raw rows with an id);
+    otherwise pass a materialized table (see ``plans.common.materialize``) so
+    the check reads stored rows rather than recomputing the plan.
     """
-    if df.isEmpty():
+    if (df if nonempty is None else nonempty).isEmpty():
         raise InputError("refusing to write an empty fact table")
     writer = df.write.mode("overwrite")
     if fmt == "csv":
