@@ -2,10 +2,9 @@
 
 The landing area is modelled as a table of text lines (``file_name``,
 ``line_no``, ``line``; line 1 is the header) plus a listing of the files with
-their byte sizes. Lines are split with a single regular expression that knows
-double-quoted fields (commas inside quotes, doubled quotes for a quote), so the
-whole parse is a column expression that Spark runs in generated code on every
-executor. Data lines are bound to their own file's header by name, so files may
+their byte sizes. Lines are split on the commas outside double quotes (quotes
+are doubled inside a quoted field), so the whole parse is a column expression
+that Spark runs on every executor. Data lines are bound to their own file's header by name, so files may
 order their columns differently and carry extra ones.
 """
 
@@ -20,9 +19,10 @@ from corridorlens.functions.columns import RAW_TEXT_COLUMNS
 from corridorlens.functions.text import MISSING_TOKENS, null_if_missing_token
 from corridorlens.operators.joins import broadcast_if_small
 
-# One field: a double-quoted run (quotes doubled inside) or anything up to the next
-# comma; possessive quantifiers keep very long fields from backtracking.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field separator: a comma followed by an even number of double quotes up to the
+# end of the line, i.e. a comma outside quotes. Possessive quantifiers keep long
+# lines from backtracking.
+SEPARATOR_PATTERN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 OPTIONAL_COLUMNS = ("channel",)
 
@@ -38,7 +38,7 @@ def split_csv_line(line: Column) -> Column:
     A trailing carriage return is dropped first. Empty fields stay as empty strings.
     """
     text = F.regexp_replace(line, "\r$", "")
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.split(text, SEPARATOR_PATTERN, -1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
