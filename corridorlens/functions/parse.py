@@ -23,23 +23,32 @@ AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
 INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
 
 
+def stage_time_of(text: Column) -> Column:
+    """Parse already cleaned stage-time text (tokens nulled, trimmed) to ``timestamp_ntz``.
+
+    Once the strict pattern matched, the only 'T' is the date-time separator and
+    the only 'Z' is the trailing one, so they are mapped away without regexes.
+    """
+    canonical = F.rtrim(F.translate(text, "T", " "), F.lit("Z"))
+    return F.when(text.rlike(STAGE_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
+
+
+def amount_of(text: Column) -> Column:
+    """Parse already cleaned amount text to a double; infinities are kept, anything else odd is null."""
+    return F.when(text.rlike(AMOUNT_PATTERN) | text.rlike(INFINITY_PATTERN), text.try_cast("double"))
+
+
 def parse_stage_time(raw: Column) -> Column:
-    """Parse a stage time text to ``timestamp_ntz`` (wall clock, no zone shift).
+    """Parse a raw stage time text to ``timestamp_ntz`` (wall clock, no zone shift).
 
     Impossible dates or times (month 13, 31 February, hour 24) give null.
     """
-    text = strip_ws(null_if_missing_token(raw))
-    canonical = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(STAGE_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
+    return stage_time_of(strip_ws(null_if_missing_token(raw)))
 
 
 def parse_amount(raw: Column) -> Column:
-    """Parse an amount text to a double; infinities are kept, anything else odd is null."""
-    text = strip_ws(null_if_missing_token(raw))
-    return F.when(
-        text.rlike(AMOUNT_PATTERN) | text.rlike(INFINITY_PATTERN),
-        text.try_cast("double"),
-    )
+    """Parse a raw amount text to a double; infinities are kept, anything else odd is null."""
+    return amount_of(strip_ws(null_if_missing_token(raw)))
 
 
 def amount_is_valid(amount: Column, low: float = 0.01, high: float = 1_000_000.0) -> Column:

@@ -39,6 +39,9 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The ASCII part of WHITESPACE; trimming these alone is much cheaper.
+ASCII_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+
 # Category values that mean "not given" once trimmed; they become 'unknown'.
 PLACEHOLDERS = ("", "nan", "None", "NaN")
 
@@ -51,11 +54,27 @@ def null_if_missing_token(col: Column, tokens: Iterable[str] = MISSING_TOKENS) -
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind (not only spaces)."""
-    return F.btrim(col, F.lit(WHITESPACE))
+    """Remove leading and trailing white space of any kind (not only spaces).
+
+    ASCII white space is trimmed first; the full Unicode set is applied only to
+    values that contain a non-ASCII character (byte length differs from
+    character length), which keeps the common case fast.
+    """
+    ascii_trimmed = F.btrim(col, F.lit(ASCII_WHITESPACE))
+    plain = F.octet_length(ascii_trimmed) == F.char_length(ascii_trimmed)
+    return F.when(plain, ascii_trimmed).otherwise(F.btrim(ascii_trimmed, F.lit(WHITESPACE)))
+
+
+def clean_text(col: Column, tokens=MISSING_TOKENS) -> Column:
+    """Raw text with missing-value tokens nulled, then trimmed of white space."""
+    return strip_ws(null_if_missing_token(col, tokens))
+
+
+def unknown_if_blank(trimmed: Column) -> Column:
+    """Map null and placeholder spellings of already trimmed text to 'unknown'. Case is kept."""
+    return F.when(trimmed.isNull() | trimmed.isin(*PLACEHOLDERS), F.lit(UNKNOWN)).otherwise(trimmed)
 
 
 def blank_to_unknown(col: Column) -> Column:
     """Trim, then map null and placeholder spellings to 'unknown'. Case is kept."""
-    trimmed = strip_ws(col)
-    return F.when(trimmed.isNull() | trimmed.isin(*PLACEHOLDERS), F.lit(UNKNOWN)).otherwise(trimmed)
+    return unknown_if_blank(strip_ws(col))

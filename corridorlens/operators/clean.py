@@ -21,9 +21,15 @@ from corridorlens.functions.columns import (
     RAW_TEXT_COLUMNS,
     STAGE_COLUMNS,
 )
-from corridorlens.functions.parse import amount_is_valid, parse_amount, parse_stage_time
+from corridorlens.functions.parse import amount_is_valid, amount_of, parse_stage_time, stage_time_of
 from corridorlens.functions.status import status_rank
-from corridorlens.functions.text import MISSING_TOKENS, blank_to_unknown, null_if_missing_token
+from corridorlens.functions.text import (
+    MISSING_TOKENS,
+    blank_to_unknown,
+    clean_text,
+    null_if_missing_token,
+    unknown_if_blank,
+)
 from corridorlens.sources.tables import require_columns
 
 # Raw columns carried through cleaning unchanged when present.
@@ -50,22 +56,34 @@ def normalized_category(name: str) -> Column:
     return F.lower(value) if name == "status" else value
 
 
+def clean_texts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Null the missing-value tokens and trim the given text columns.
+
+    A projection of its own: the later steps read each cleaned value several
+    times, and Spark keeps a separate projection when collapsing it would
+    repeat an expensive expression, so every value is trimmed once.
+    """
+    return raw.withColumns({c: clean_text(F.col(c)) for c in columns})
+
+
 def normalize_categories(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Trim the category columns, bucket blanks and placeholders as 'unknown', lower-case the status."""
-    return raw.withColumns({c: normalized_category(c) for c in columns})
+    trimmed = clean_texts(raw, columns)
+    out = {c: unknown_if_blank(F.col(c)) for c in columns}
+    if "status" in out:
+        out["status"] = F.lower(out["status"])
+    return trimmed.withColumns(out)
 
 
 def parse_stage_times(raw: DataFrame, columns: Sequence[str] = STAGE_COLUMNS) -> DataFrame:
     """Parse the stage-time texts into ``timestamp_ntz``; malformed values become null."""
-    return raw.withColumns({c: parse_stage_time(F.col(c)) for c in columns})
+    return clean_texts(raw, columns).withColumns({c: stage_time_of(F.col(c)) for c in columns})
 
 
 def validate_amounts(raw: DataFrame, low: float = 0.01, high: float = 1_000_000.0) -> DataFrame:
     """Parse ``amount_usd`` to a double and add ``amount_is_valid`` (within [low, high])."""
-    amount = parse_amount(F.col("amount_usd"))
-    return raw.withColumn("amount_usd", amount).withColumn(
-        "amount_is_valid", amount_is_valid(F.col("amount_usd"), low, high)
-    )
+    parsed = clean_texts(raw, ["amount_usd"]).withColumn("amount_usd", amount_of(F.col("amount_usd")))
+    return parsed.withColumn("amount_is_valid", amount_is_valid(F.col("amount_usd"), low, high))
 
 
 def stages_in_order(stages: Sequence[str] = STAGE_COLUMNS) -> Column:
