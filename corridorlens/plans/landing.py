@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corridorlens.functions.columns import FACT_COLUMNS
 from corridorlens.operators.clean import build_facts
 from corridorlens.plans.common import CSV_LINES, LANDING, materialize, new_work_path
-from corridorlens.sources import csv_lines
+from corridorlens.sources import csv_files, csv_lines
 from corridorlens.sources.facts import write_facts
 from corridorlens.sources.tables import read_table
 
@@ -51,3 +51,22 @@ def clean_csv_landing_job(spark: SparkSession, base_dir: str, out_path: str) ->
     stored = materialize(spark, csv_facts(rows), "csv-facts-stage")
     write_facts(stored, out_path)
     return spark.read.parquet(out_path)
+
+
+def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Lines (numbered exactly) and listing of a folder of real CSV files, names relative to the folder.
+
+    The located lines are stored in the shared folder first so that their
+    numbering reads one fixed copy.
+    """
+    located = materialize(spark, csv_files.located_lines(spark, folder, glob, folder), "landing-lines")
+    return csv_files.number_lines(located), csv_files.landing_listing(spark, folder, glob, folder)
+
+
+def clean_csv_folder_job(spark: SparkSession, folder: str, out_path: str, glob: str = "*.csv") -> DataFrame:
+    """Validate, load and clean a folder of landed CSV files; write the fact table to ``out_path``."""
+    lines, listing = read_landing_folder(spark, folder, glob)
+    rows = csv_lines.ingest_csv_lines(lines, listing)
+    stored = materialize(spark, csv_facts(rows), "csv-facts-stage")
+    write_facts(stored, out_path)
+    return spark.read.parquet(out_path)
