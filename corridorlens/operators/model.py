@@ -1,7 +1,10 @@
 """Failure propensity: the chance that a transfer fails, learned from its lane, speed and amount.
 
 A logistic regression (Spark ML, trained with distributed tree aggregation) on
-one-hot corridor, payout method and speed label plus the log amount. Lanes are
+hashed corridor, payout method and speed label plus the log amount. Hashing
+keeps the feature vector at a fixed size however many distinct (or junk)
+labels the data holds, so neither the model nor the broadcast coefficients
+grow with the data. Lanes are
 then ranked by their mean predicted failure chance, which flags lanes drifting
 towards failure before many failures have been observed.
 
@@ -14,13 +17,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORIES = ("corridor", "payout_method", "delivery_speed_label")
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out for evaluation
+HASHED_FEATURES = 1 << 14  # size of the hashed feature vector
 
 
 def model_input(facts: DataFrame) -> DataFrame:
@@ -37,20 +41,16 @@ def model_input(facts: DataFrame) -> DataFrame:
     )
 
 
-def failure_pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
-    """Indexing, one-hot encoding, assembling and the logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORIES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORIES] + ["log_amount", "has_amount"], outputCol="features"
+def failure_pipeline(reg: float = 0.01, iterations: int = 50, features: int = HASHED_FEATURES) -> Pipeline:
+    """Feature hashing of the categories and the amount, then the logistic regression."""
+    hasher = FeatureHasher(
+        inputCols=[*CATEGORIES, "log_amount", "has_amount"],
+        categoricalCols=list(CATEGORIES),
+        outputCol="features",
+        numFeatures=features,
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def fit_failure_model(facts: DataFrame) -> tuple[PipelineModel, DataFrame]:

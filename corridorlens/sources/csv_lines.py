@@ -136,7 +136,8 @@ def ingest_csv_lines(
     accepted = file_verdicts(lines, listing, required).where(F.col("verdict") == "ok").select(
         "file_name", "header"
     )
-    accepted = broadcast_if_small(accepted, MAX_BROADCAST_FILES)
+    # One row per file: checkpoint it so the size check and the join read it once.
+    accepted = broadcast_if_small(accepted.checkpoint(), MAX_BROADCAST_FILES)
     data = parsed_lines(lines.where(F.col("line_no") >= 2))
     joined = data.join(accepted, on="file_name", how="inner")
     return bind_by_header(joined, [*required, *optional])
