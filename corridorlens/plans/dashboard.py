@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corridorlens.operators import kpis, periods, reshape, slices
 from corridorlens.plans import sql_parts as sql
-from corridorlens.plans.common import SELECTIONS, facts_of, materialize
+from corridorlens.plans.common import SELECTIONS, facts_of
 from corridorlens.sources.tables import read_table
 
 BY = ("request_id",)
@@ -124,12 +124,12 @@ def dashboard_tables(s: SelectionInput) -> dict[str, DataFrame]:
 def dashboard_slice_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dashboard view of every saved selection, as one long table.
 
-    Columns: request_id, view, row (the view's row as JSON). The pairs of facts
-    and selections are materialized once and every view reads them.
+    Columns: request_id, view, row (the view's row as JSON). The narrow fact
+    table is stored once; each view pairs it with the selections again and
+    aggregates the pairs as they stream out of the broadcast join, so the pairs
+    (up to one per selection and transfer) are never written or shuffled.
     """
     s = selection_input(spark, base_dir)
-    pairs = materialize(spark, s.pairs, "dashboard-pairs")
-    s = SelectionInput(s.facts, s.selections, pairs, s.bounded)
     parts = []
     for name, table in dashboard_tables(s).items():
         rest = [c for c in table.columns if c != "request_id"]

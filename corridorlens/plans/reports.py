@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from corridorlens.operators import kpis, periods, reshape
 from corridorlens.plans import sql_parts as sql
-from corridorlens.plans.common import facts_of, materialize
+from corridorlens.plans.common import facts_of
 
 # Fact columns each family of queries reads.
 SETTLED_COLUMNS = ("is_completed", "amount_is_valid", "amount_usd")
 LANE_FAILURE = ("corridor", "payout_method", "is_failed")
 TREND = ("corridor", "initiated_at", *SETTLED_COLUMNS)
 RISK = ("corridor", "payout_method", "is_failed", "initiated_at", *SETTLED_COLUMNS)
+REPORT_COLUMNS = (*RISK, "delivery_speed_label", "is_dropped_off")
 
 
 def dropoff_rate_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     the speed profile, the 30-day ATV trend and the top problem lanes. The fact
     table is materialized once and every section reads it.
     """
-    facts = materialize(spark, facts_of(spark, base_dir), "report-facts")
+    facts = facts_of(spark, base_dir, REPORT_COLUMNS, stored=True)
     return kpi_text(kpi_tables(facts))
 
 
