@@ -32,10 +32,6 @@ from corridorlens.functions.text import (
 )
 from corridorlens.sources.tables import require_columns
 
-# Raw columns carried through cleaning unchanged when present.
-PASSTHROUGH_COLUMNS = ("channel", "event_seq", "received_at")
-
-
 # ---------------------------------------------------------------- per-row steps
 
 

@@ -21,7 +21,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridorlens.functions.numeric import count_where
 from corridorlens.operators.joins import broadcast_if_small
 from corridorlens.operators.kpis import headline_aggregates
 
@@ -144,11 +143,3 @@ def slice_headline_kpis(pairs: DataFrame, selections: DataFrame) -> DataFrame:
         "failed_pct",
         "atv_usd",
     ).orderBy("request_id")
-
-
-def selection_sizes(pairs: DataFrame) -> DataFrame:
-    """Rows and settled rows per selection (a quick check of what each selection holds)."""
-    return pairs.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_where(F.col("is_completed") & F.col("amount_is_valid")).alias("settled"),
-    )

@@ -29,9 +29,6 @@ OPTIONAL_COLUMNS = ("channel",)
 # Most files broadcast with their headers to the line-parsing tasks.
 MAX_BROADCAST_FILES = 1_000_000
 
-VERDICTS = ("missing", "empty", "header_only", "missing_columns", "ragged", "ok")
-
-
 def split_csv_line(line: Column) -> Column:
     """Split one CSV line into its fields (array of strings), quotes removed.
 

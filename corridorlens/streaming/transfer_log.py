@@ -30,9 +30,6 @@ from corridorlens.operators.analysis import raw_corridor
 from corridorlens.operators.clean import clean_snapshots, has_id, pick_survivors
 from corridorlens.sources.tables import require_columns
 
-FACT_EXTRA = ("channel", "event_seq", "received_at")
-
-
 def read_raw_stream(
     spark: SparkSession,
     source_dir: str,
