@@ -17,6 +17,7 @@ from corridorlens.plans import sql_parts as sql
 from corridorlens.plans.cleaning import FACT_OUTPUT
 from corridorlens.plans.common import RAW_LOG, new_work_path
 from corridorlens.sources.tables import read_table, table_path
+from corridorlens.streaming import live_kpis as live
 from corridorlens.streaming import transfer_log as tl
 
 
@@ -43,20 +44,22 @@ def stream_transfer_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.select(*[c for c in FACT_OUTPUT if c in facts.columns])
 
 
-def _live(spark: SparkSession, base_dir: str, view: str) -> DataFrame:
-    paths = _paths(spark, f"stream-{view}")
-    tl.run_to_end(tl.start_fact_stream(raw_log_stream(spark, base_dir), paths, live_views=(view,)))
-    return spark.read.parquet(paths.live(view))
+def _live_totals(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    root = new_work_path(spark, f"stream-{name}")
+    totals = f"{root}/totals"
+    query = live.start_live_kpi_stream(raw_log_stream(spark, base_dir), totals, f"{root}/checkpoint")
+    tl.run_to_end(query)
+    return live.current_totals(spark, totals)
 
 
 def stream_dropoff_by_corridor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live drop-off rate per corridor, revised as better snapshots arrive."""
-    return _live(spark, base_dir, "dropoff_rate_by_corridor")
+    """Live drop-off rate per corridor, revised incrementally as better snapshots arrive."""
+    return live.live_dropoff(_live_totals(spark, base_dir, "dropoff"))
 
 
 def stream_headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live headline figures of the dashboard."""
-    return _live(spark, base_dir, "headline_kpis")
+    """Live headline figures of the dashboard, revised incrementally."""
+    return live.live_headline(_live_totals(spark, base_dir, "headline"))
 
 
 def stream_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corridorlens.operators import kpis
 from corridorlens.operators.clean import build_facts
 from corridorlens.plans.cleaning import FACT_OUTPUT
+from corridorlens.streaming import live_kpis as live
 from corridorlens.streaming import transfer_log as tl
 from tests.helpers import rows_of
 
@@ -33,11 +34,18 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
                 with open(os.path.join(src, f), "rb") as fin, open(os.path.join(stream_dir, f"{target}-{f}"), "wb") as fout:
                     fout.write(fin.read())
 
+    totals = os.path.join(scratch, "stream-totals")
+
     def run() -> None:
         stream = tl.read_raw_stream(spark, stream_dir, raw.schema, max_files_per_trigger=1)
         tl.run_to_end(
             tl.start_fact_stream(stream, paths, live_views=("dropoff_rate_by_corridor",)),
             tl.start_counter_stream(tl.read_raw_stream(spark, stream_dir, raw.schema), paths),
+            live.start_live_kpi_stream(
+                tl.read_raw_stream(spark, stream_dir, raw.schema, max_files_per_trigger=1),
+                totals,
+                os.path.join(scratch, "stream-totals-checkpoint"),
+            ),
         )
 
     deliver("part1", "a")
@@ -51,8 +59,12 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
     batch_facts = build_facts(raw).select(*FACT_OUTPUT)
     stream_facts = tl.read_fact_table(spark, paths).select(*FACT_OUTPUT)
     assert rows_of(stream_facts.collect()) == rows_of(batch_facts.collect())
-    live = spark.read.parquet(paths.live("dropoff_rate_by_corridor"))
-    assert rows_of(live.collect()) == rows_of(kpis.dropoff_rate_by_corridor(batch_facts).collect())
+    refreshed = spark.read.parquet(paths.live("dropoff_rate_by_corridor"))
+    assert rows_of(refreshed.collect()) == rows_of(kpis.dropoff_rate_by_corridor(batch_facts).collect())
+
+    current = live.current_totals(spark, totals)
+    assert rows_of(live.live_dropoff(current).collect()) == rows_of(kpis.dropoff_rate_by_corridor(batch_facts).collect())
+    assert rows_of(live.live_headline(current).collect()) == rows_of(kpis.headline_kpis(batch_facts).collect())
 
     # A file delivered twice changes nothing in the fact table.
     deliver("part1", "e")
@@ -60,6 +72,8 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
     again = tl.read_fact_table(spark, paths).select(*FACT_OUTPUT)
     assert rows_of(again.collect()) == rows_of(batch_facts.collect())
     counters = spark.read.parquet(paths.counters).first()
+    again_totals = live.current_totals(spark, totals)
+    assert rows_of(live.live_headline(again_totals).collect()) == rows_of(kpis.headline_kpis(batch_facts).collect())
     # Counters count every delivered row, the second copy of part 1 included.
     assert counters.rows_loaded == raw.count() + _rows(spark, f"{source}/part1")
 
