@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corridorlens.operators import analysis, kpis, model
+from corridorlens.operators import analysis, bridges, kpis, model
 from corridorlens.plans import sql_parts as sql
 from corridorlens.plans import reports
 from corridorlens.plans.common import facts_of, raw_events
@@ -69,6 +69,21 @@ def daily_atv_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def value_change_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settled value change per corridor, split into volume and ATV effects."""
+    return bridges.value_change_bridge(facts_of(spark, base_dir, reports.TREND, stored=True))
+
+
+def atv_change_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ATV change per corridor, split into payout-mix and within-method rate effects."""
+    return bridges.atv_change_decomposition(facts_of(spark, base_dir, reports.RISK, stored=True))
+
+
+def lane_failure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure rate per lane, last 30 days against the 30 before, with a z statistic."""
+    return bridges.lane_failure_drift(facts_of(spark, base_dir, reports.RISK, stored=True))
+
+
 def failure_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lanes ranked by the learned chance of failure, beside their observed failure share."""
     facts = facts_of(spark, base_dir, MODEL_COLUMNS, stored=True)
@@ -111,3 +126,68 @@ SELECT corridor, initiated_date, atv, baseline_days, baseline_mean, baseline_sd,
   CASE WHEN baseline_sd <> 0 THEN (atv - baseline_mean) / baseline_sd END AS z,
   coalesce(abs(CASE WHEN baseline_sd <> 0 THEN (atv - baseline_mean) / baseline_sd END) >= 3, false) AS is_anomaly
 FROM b WHERE baseline_days >= 7"""
+
+_BRIDGE_BASE = sql.FACTS + f", {sql.anchored('facts')},\n"
+_SETTLED_PRIOR = f"{sql.SETTLED} AND initiated_at >= prior_start AND initiated_at < last_start"
+_SETTLED_LAST = f"{sql.SETTLED} AND initiated_at >= last_start"
+
+
+def _period_sums(keys: str) -> str:
+    return f"""s AS (
+  SELECT {keys}, count(*) FILTER (WHERE {_SETTLED_PRIOR}) AS n0,
+    sum(CAST(CASE WHEN {_SETTLED_PRIOR} THEN amount_usd END AS DECIMAL(38,6))) AS sum0,
+    count(*) FILTER (WHERE {_SETTLED_LAST}) AS n1,
+    sum(CAST(CASE WHEN {_SETTLED_LAST} THEN amount_usd END AS DECIMAL(38,6))) AS sum1
+  FROM a GROUP BY {keys})"""
+
+
+VALUE_CHANGE_BRIDGE_SQL = _BRIDGE_BASE + _period_sums("corridor") + f"""
+SELECT corridor, n0 AS prior_count, n1 AS last_count,
+  {sql.rnd("CAST(sum0 AS DOUBLE)", 2)} AS prior_value_usd, {sql.rnd("CAST(sum1 AS DOUBLE)", 2)} AS last_value_usd,
+  {sql.rnd("CAST(sum1 - sum0 AS DOUBLE)", 2)} AS value_change_usd,
+  {sql.rnd("(n1 - n0) * (CAST(sum0 AS DOUBLE) / CAST(n0 AS DOUBLE))", 2)} AS volume_effect_usd,
+  {sql.rnd("n1 * (CAST(sum1 AS DOUBLE) / CAST(n1 AS DOUBLE) - CAST(sum0 AS DOUBLE) / CAST(n0 AS DOUBLE))", 2)}
+    AS atv_effect_usd
+FROM s WHERE n0 > 0 AND n1 > 0"""
+
+_A0 = "CAST(sum0 AS DOUBLE) / CAST(nullif(n0, 0) AS DOUBLE)"
+_A1 = "CAST(sum1 AS DOUBLE) / CAST(nullif(n1, 0) AS DOUBLE)"
+_BASE = f"coalesce({_A0}, {_A1})"
+
+ATV_CHANGE_DECOMPOSITION_SQL = _BRIDGE_BASE + _period_sums("corridor, payout_method") + f""",
+w AS (SELECT *, sum(n0) OVER (PARTITION BY corridor) AS tot0, sum(n1) OVER (PARTITION BY corridor) AS tot1,
+        sum(sum0) OVER (PARTITION BY corridor) AS tsum0, sum(sum1) OVER (PARTITION BY corridor) AS tsum1 FROM s),
+p AS (
+  SELECT corridor, tot0, tot1, tsum0, tsum1,
+    (CAST(n1 AS DOUBLE) / CAST(tot1 AS DOUBLE) - CAST(n0 AS DOUBLE) / CAST(tot0 AS DOUBLE)) * {_BASE} AS mix,
+    CASE WHEN n1 > 0 THEN CAST(n1 AS DOUBLE) / CAST(tot1 AS DOUBLE) * ({_A1} - {_BASE}) ELSE 0.0 END AS rate
+  FROM w WHERE tot0 > 0 AND tot1 > 0),
+g AS (SELECT corridor, tot0, tot1, tsum0, tsum1, sum(mix) AS mix, sum(rate) AS rate FROM p GROUP BY corridor, tot0, tot1, tsum0, tsum1)
+SELECT corridor,
+  {sql.rnd("CAST(tsum0 AS DOUBLE) / CAST(tot0 AS DOUBLE)", 2)} AS atv_prior_30d,
+  {sql.rnd("CAST(tsum1 AS DOUBLE) / CAST(tot1 AS DOUBLE)", 2)} AS atv_last_30d,
+  {sql.rnd("CAST(tsum1 AS DOUBLE) / CAST(tot1 AS DOUBLE) - CAST(tsum0 AS DOUBLE) / CAST(tot0 AS DOUBLE)", 2)} AS atv_change_usd,
+  {sql.rnd("mix", 2)} AS mix_effect_usd, {sql.rnd("rate", 2)} AS rate_effect_usd
+FROM g"""
+
+LANE_FAILURE_DRIFT_SQL = _BRIDGE_BASE + f"""l AS (
+  SELECT corridor, payout_method,
+    count(*) FILTER (WHERE initiated_at >= prior_start AND initiated_at < last_start) AS prior_total,
+    count(*) FILTER (WHERE initiated_at >= prior_start AND initiated_at < last_start AND is_failed) AS prior_failed,
+    count(*) FILTER (WHERE initiated_at >= last_start) AS last_total,
+    count(*) FILTER (WHERE initiated_at >= last_start AND is_failed) AS last_failed
+  FROM a GROUP BY corridor, payout_method),
+z AS (
+  SELECT *, CAST(prior_failed AS DOUBLE) / CAST(prior_total AS DOUBLE) AS p0,
+    CAST(last_failed AS DOUBLE) / CAST(last_total AS DOUBLE) AS p1,
+    CAST(prior_failed + last_failed AS DOUBLE) / CAST(prior_total + last_total AS DOUBLE) AS pooled
+  FROM l WHERE prior_total > 0 AND last_total > 0),
+zz AS (
+  SELECT *, sqrt(pooled * (1.0 - pooled) * (1.0 / prior_total + 1.0 / last_total)) AS se FROM z)
+SELECT corridor, payout_method, prior_total, prior_failed, last_total, last_failed,
+  {sql.pct("prior_failed", "prior_total")} AS failure_rate_prior_pct,
+  {sql.pct("last_failed", "last_total")} AS failure_rate_last_pct,
+  {sql.rnd("(p1 - p0) * 100.0", 1)} AS change_pts,
+  CASE WHEN se > 0 THEN (p1 - p0) / se END AS z,
+  coalesce(abs(CASE WHEN se > 0 THEN (p1 - p0) / se END) >= 1.96, false) AS is_significant
+FROM zz"""

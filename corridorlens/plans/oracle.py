@@ -54,4 +54,7 @@ ORACLE_SQL = {
     "stream_headline_kpis": reports.HEADLINE_KPIS_SQL,
     "stream_quality_counts": cleaning.QUALITY_COUNTS_SQL,
     "stream_hourly_arrivals": streaming_jobs.STREAM_HOURLY_ARRIVALS_SQL,
+    "value_change_bridge": insights.VALUE_CHANGE_BRIDGE_SQL,
+    "atv_change_decomposition": insights.ATV_CHANGE_DECOMPOSITION_SQL,
+    "lane_failure_drift": insights.LANE_FAILURE_DRIFT_SQL,
 }
