@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,8 +19,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table.
+
+    A missing or unreadable table is reported as an ``InputError`` naming it.
+    """
+    path = table_path(base_dir, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        raise InputError(f"cannot read table {name} at {path}: {err.getErrorClass() or err}") from err
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:

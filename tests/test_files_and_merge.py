@@ -70,3 +70,10 @@ def test_merge_is_idempotent(spark, data_root):
     assert rows_of(once.collect()) == rows_of(twice.collect())
     ids = once.groupBy("transaction_id").count().where("count > 1").count()
     assert ids == 0
+
+
+def test_missing_table_is_an_input_error(spark, scratch):
+    from corridorlens.plans.common import raw_events
+
+    with pytest.raises(InputError, match="transfer_events"):
+        raw_events(spark, os.path.join(scratch, "no-such-folder"))
