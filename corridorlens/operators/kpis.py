@@ -168,3 +168,28 @@ def speed_amount_correlation(facts: DataFrame) -> DataFrame:
     )
     out = rows.groupBy("delivery_speed_label").agg(n.alias("n"), F.nanvl(corr, F.lit(None).cast("double")).alias("corr"))
     return out.orderBy("delivery_speed_label")
+
+
+def corridor_weekly_kpis(facts: DataFrame) -> DataFrame:
+    """Per corridor and initiation week (weeks start on Monday): volume, drop-off, failure and ATV.
+
+    Transfers without an initiation time belong to no week.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("initiated_at")))
+    total = F.count(F.lit(1))
+    dropped = count_where(F.col("is_dropped_off"))
+    failed = count_where(F.col("is_failed"))
+    out = (
+        facts.where(F.col("initiated_at").isNotNull())
+        .groupBy("corridor", week.alias("week_start"))
+        .agg(
+            total.alias("transfers"),
+            dropped.alias("dropped_off"),
+            failed.alias("failed"),
+            pct(dropped, total).alias("dropoff_rate_pct"),
+            pct(failed, total).alias("failure_rate_pct"),
+            count_where(settled()).alias("settled"),
+            rnd(exact_mean(settled_amount()), 2).alias("atv_usd"),
+        )
+    )
+    return out.orderBy("corridor", "week_start")

@@ -84,6 +84,12 @@ def lane_failure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return bridges.lane_failure_drift(facts_of(spark, base_dir, reports.RISK, stored=True))
 
 
+def corridor_weekly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly volume, drop-off, failure and ATV per corridor over the whole span."""
+    columns = ("corridor", "initiated_at", "is_dropped_off", "is_failed", *reports.SETTLED_COLUMNS)
+    return kpis.corridor_weekly_kpis(facts_of(spark, base_dir, columns))
+
+
 def failure_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lanes ranked by the learned chance of failure, beside their observed failure share."""
     facts = facts_of(spark, base_dir, MODEL_COLUMNS, stored=True)
@@ -191,3 +197,12 @@ SELECT corridor, payout_method, prior_total, prior_failed, last_total, last_fail
   CASE WHEN se > 0 THEN (p1 - p0) / se END AS z,
   coalesce(abs(CASE WHEN se > 0 THEN (p1 - p0) / se END) >= 1.96, false) AS is_significant
 FROM zz"""
+
+CORRIDOR_WEEKLY_KPIS_SQL = sql.FACTS + f"""SELECT corridor, CAST(date_trunc('week', initiated_at) AS DATE) AS week_start,
+  count(*) AS transfers, count(*) FILTER (WHERE is_dropped_off) AS dropped_off,
+  count(*) FILTER (WHERE is_failed) AS failed,
+  {sql.pct("count(*) FILTER (WHERE is_dropped_off)", "count(*)")} AS dropoff_rate_pct,
+  {sql.pct("count(*) FILTER (WHERE is_failed)", "count(*)")} AS failure_rate_pct,
+  count(*) FILTER (WHERE {sql.SETTLED}) AS settled,
+  {sql.rnd(sql.mean(f"CASE WHEN {sql.SETTLED} THEN amount_usd END"), 2)} AS atv_usd
+FROM facts WHERE initiated_at IS NOT NULL GROUP BY 1, 2"""

@@ -57,4 +57,5 @@ ORACLE_SQL = {
     "value_change_bridge": insights.VALUE_CHANGE_BRIDGE_SQL,
     "atv_change_decomposition": insights.ATV_CHANGE_DECOMPOSITION_SQL,
     "lane_failure_drift": insights.LANE_FAILURE_DRIFT_SQL,
+    "corridor_weekly_kpis": insights.CORRIDOR_WEEKLY_KPIS_SQL,
 }

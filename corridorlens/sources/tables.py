@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        raise InputError(f"cannot read table {name} at {path}: {err.getErrorClass() or err}") from err
+        raise InputError(f"cannot read table {name} at {path}: {err.getCondition() or err}") from err
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:
