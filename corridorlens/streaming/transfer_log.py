@@ -10,6 +10,12 @@ and late rows update their transfer whenever they arrive (there is no
 watermark, so there is no cut-off).
 
 The fact table is the latest change per id, cleaned: ``read_fact_table``.
+Every ``compact_every`` batches the sink also writes a snapshot of the
+surviving rows up to that batch; readers start from the newest snapshot and
+add only the later change folders, so reading stays proportional to the table
+plus recent changes rather than to the whole history. A snapshot is a pure
+function of the changes up to its batch, so a replayed batch rewrites it
+unchanged.
 Live KPIs and quality counters are refreshed after each batch from that table
 and the running counters kept by a second stateful query.
 """
@@ -63,6 +69,10 @@ class StreamPaths:
     def changes(self) -> str:
         return f"{self.root}/fact_changes"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/fact_snapshots"
+
     @property
     def counters(self) -> str:
         return f"{self.root}/counters"
@@ -94,13 +104,36 @@ def _read_log(spark: SparkSession, base: str) -> DataFrame | None:
         raise
 
 
-def read_fact_table(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
-    """The current fact table of a continuous cleaning job: latest state per id, cleaned."""
+def _newest_snapshot(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> int | None:
+    """Batch number of the newest snapshot (at most ``upto`` if given), or None."""
+    snaps = _read_log(spark, paths.snapshots)
+    if snaps is None:
+        return None
+    if upto is not None:
+        snaps = snaps.where(F.col("upto") <= upto)
+    return snaps.select(F.max("upto")).first()[0]
+
+
+def current_survivors(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame | None:
+    """Raw surviving row per id from the newest snapshot and the change batches after it (up to ``upto``)."""
     changes = _read_log(spark, paths.changes)
     if changes is None:
         return None
-    latest = pick_survivors(changes.drop("batch"))
-    return clean_snapshots(latest)
+    base = _newest_snapshot(spark, paths, upto)
+    if base is not None:
+        changes = changes.where(F.col("batch") > base)
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    rows = changes.drop("batch")
+    if base is not None:
+        rows = spark.read.parquet(f"{paths.snapshots}/upto={base}").unionByName(rows)
+    return pick_survivors(rows)
+
+
+def read_fact_table(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    """The current fact table of a continuous cleaning job: latest state per id, cleaned."""
+    survivors = current_survivors(spark, paths)
+    return None if survivors is None else clean_snapshots(survivors)
 
 
 LiveView = Callable[[DataFrame], DataFrame]
@@ -117,17 +150,22 @@ def start_fact_stream(
     paths: StreamPaths,
     live_views: tuple[str, ...] = (),
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the stateful query that keeps the fact table current.
 
     With ``live_views`` the named KPIs are recomputed from the fact table after
-    each batch and written to ``paths.live(name)``.
+    each batch and written to ``paths.live(name)``. Every ``compact_every``
+    batches a snapshot of the surviving rows is written.
     """
     best = pick_survivors(raw)
     spark = raw.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = current_survivors(spark, paths, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{paths.snapshots}/upto={batch_id}")
         if live_views:
             facts = read_fact_table(spark, paths)
             for name in live_views:

@@ -39,7 +39,7 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
     def run() -> None:
         stream = tl.read_raw_stream(spark, stream_dir, raw.schema, max_files_per_trigger=1)
         tl.run_to_end(
-            tl.start_fact_stream(stream, paths, live_views=("dropoff_rate_by_corridor",)),
+            tl.start_fact_stream(stream, paths, live_views=("dropoff_rate_by_corridor",), compact_every=2),
             tl.start_counter_stream(tl.read_raw_stream(spark, stream_dir, raw.schema), paths),
             live.start_live_kpi_stream(
                 tl.read_raw_stream(spark, stream_dir, raw.schema, max_files_per_trigger=1),
@@ -57,6 +57,7 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
     run()
 
     batch_facts = build_facts(raw).select(*FACT_OUTPUT)
+    assert spark.read.parquet(paths.snapshots).select("upto").distinct().count() >= 1
     stream_facts = tl.read_fact_table(spark, paths).select(*FACT_OUTPUT)
     assert rows_of(stream_facts.collect()) == rows_of(batch_facts.collect())
     refreshed = spark.read.parquet(paths.live("dropoff_rate_by_corridor"))
