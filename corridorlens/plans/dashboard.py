@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridorlens.operators import kpis, periods, reshape, slices
+from corridorlens.operators import kpis, periods, reshape, rollup, slices
 from corridorlens.plans import sql_parts as sql
-from corridorlens.plans.common import SELECTIONS, facts_of
+from corridorlens.plans.common import SELECTIONS, facts_of, materialize
 from corridorlens.sources.tables import read_table
 
 BY = ("request_id",)
@@ -105,7 +105,31 @@ def slice_failure_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_tables(s: SelectionInput) -> dict[str, DataFrame]:
-    """Every view of the dashboard for every saved selection, keyed by view name."""
+    """Every view of the dashboard for every saved selection, keyed by view name.
+
+    The views are rolled up from one grouped pass over the selection pairs
+    (``operators.rollup``); the grain table is stored so that each view reads
+    it rather than the facts.
+    """
+    spark = s.facts.sparkSession
+    grain = materialize(spark, rollup.selection_grain(s.pairs, s.bounded), "dashboard-grain")
+    rates = rollup.failure_rates(grain)
+    trend = rollup.trend(grain)
+    return {
+        "headline_kpis": rollup.headline(grain, s.selections),
+        "dropoff_rate_by_corridor": rollup.dropoff(grain),
+        "atv_by_payout_method": rollup.atv_by_method(grain),
+        "failure_rate_by_lane": rates,
+        "speed_failure_profile": rollup.speed_profile(grain),
+        "atv_trend_by_corridor": trend,
+        "top_problem_lanes": rollup.top_lanes(grain, s.selections, s.bounded),
+        "trend_long": reshape.trend_long(trend, BY),
+        "failure_matrix": reshape.failure_matrix(rates, BY),
+    }
+
+
+def direct_dashboard_tables(s: SelectionInput) -> dict[str, DataFrame]:
+    """The same views computed one by one from the selection pairs (each reads the facts again)."""
     rates = kpis.failure_rate_by_lane(s.pairs, BY)
     trend = periods.atv_trend_by_corridor(s.pairs, BY, s.bounded)
     return {
@@ -125,9 +149,9 @@ def dashboard_slice_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dashboard view of every saved selection, as one long table.
 
     Columns: request_id, view, row (the view's row as JSON). The narrow fact
-    table is stored once; each view pairs it with the selections again and
-    aggregates the pairs as they stream out of the broadcast join, so the pairs
-    (up to one per selection and transfer) are never written or shuffled.
+    table is stored once; the selection pairs are aggregated as they stream
+    out of the broadcast join (never written), once for the anchors and once
+    into the grain table every view is rolled up from.
     """
     s = selection_input(spark, base_dir)
     parts = []
