@@ -25,6 +25,9 @@ from corridorlens.functions.numeric import count_where, exact_sum, pct, rnd
 from corridorlens.operators.kpis import settled
 from corridorlens.operators.periods import in_last, in_prior, with_anchor
 
+# Per-method effect terms are summed as decimals of this type.
+TERM_TYPE = "decimal(38,12)"
+
 # |z| at or above this marks a significant change (two-sided 5% level).
 SIGNIFICANT_Z = 1.96
 
@@ -92,8 +95,11 @@ def atv_change_decomposition(facts: DataFrame) -> DataFrame:
         ((s1 - s0) * base).alias("_mix"),
         F.when(F.col("n1") > 0, s1 * (a1 - base)).otherwise(F.lit(0.0)).alias("_rate"),
     )
+    # Each method's term is fixed to 12 decimals and summed exactly, so the
+    # total does not depend on the order in which partial sums are combined.
     per = parts.groupBy("corridor", "_N0", "_N1", "_S0", "_S1").agg(
-        F.sum("_mix").alias("_mix"), F.sum("_rate").alias("_rate")
+        F.sum(F.col("_mix").cast(TERM_TYPE)).cast("double").alias("_mix"),
+        F.sum(F.col("_rate").cast(TERM_TYPE)).cast("double").alias("_rate"),
     )
     prior, last = _mean("_S0", "_N0"), _mean("_S1", "_N1")
     out = per.select(

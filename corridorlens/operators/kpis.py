@@ -156,17 +156,20 @@ def speed_amount_correlation(facts: DataFrame) -> DataFrame:
     """Pearson correlation of amount with failure (1 or 0) per delivery speed label.
 
     Over rows with a valid, finite amount. Null when fewer than two rows or when
-    either side is constant.
+    either side is constant. Computed as the population covariance over the
+    product of the population standard deviations, with a guarded division,
+    so a constant side gives null rather than a division error.
     """
-    rows = facts.where(F.col("amount_is_valid") & ~F.isnan("amount_usd") & (F.abs("amount_usd") < F.lit(float("inf"))))
-    failed = F.col("is_failed").cast("double")
     amount = F.col("amount_usd")
+    rows = facts.where(F.col("amount_is_valid") & ~F.isnan(amount) & (F.abs(amount) < F.lit(float("inf"))))
+    failed = F.col("is_failed").cast("double")
     n = F.count(F.lit(1))
+    spread = F.sqrt(F.var_pop(amount) * F.var_pop(failed))
     corr = F.when(
         (n >= 2) & (F.var_pop(amount) > 0) & (F.var_pop(failed) > 0),
-        F.corr(amount, failed),
+        F.try_divide(F.covar_pop(amount, failed), spread),
     )
-    out = rows.groupBy("delivery_speed_label").agg(n.alias("n"), F.nanvl(corr, F.lit(None).cast("double")).alias("corr"))
+    out = rows.groupBy("delivery_speed_label").agg(n.alias("n"), corr.alias("corr"))
     return out.orderBy("delivery_speed_label")
 
 

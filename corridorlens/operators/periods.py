@@ -91,7 +91,7 @@ def _period_means(df: DataFrame) -> DataFrame:
     last = F.try_divide(F.col("_last_sum").cast("double"), F.col("_last_n").cast("double"))
     out = df.withColumns({"_prior_mean": prior, "_last_mean": last})
     out = out.where(F.col("_prior_mean").isNotNull() & F.col("_last_mean").isNotNull())
-    change = (F.col("_last_mean") - F.col("_prior_mean")) / F.col("_prior_mean") * F.lit(100.0)
+    change = F.try_divide(F.col("_last_mean") - F.col("_prior_mean"), F.col("_prior_mean")) * F.lit(100.0)
     return out.withColumn("_change", change)
 
 

@@ -133,7 +133,7 @@ def _with_change(df: DataFrame) -> DataFrame:
     out = df.withColumns({"_prior": prior, "_last": last}).where(
         F.col("_prior").isNotNull() & F.col("_last").isNotNull()
     )
-    return out.withColumn("_change", (F.col("_last") - F.col("_prior")) / F.col("_prior") * F.lit(100.0))
+    return out.withColumn("_change", F.try_divide(F.col("_last") - F.col("_prior"), F.col("_prior")) * F.lit(100.0))
 
 
 def trend(grain: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ FROM facts WHERE {sql.SETTLED} AND initiated_date IS NOT NULL GROUP BY corridor,
 
 SPEED_AMOUNT_CORRELATION_SQL = sql.FACTS + """SELECT delivery_speed_label, count(*) AS n,
   CASE WHEN count(*) >= 2 AND var_pop(amount_usd) > 0 AND var_pop(CAST(is_failed AS DOUBLE)) > 0
-       THEN corr(amount_usd, CAST(is_failed AS DOUBLE)) END AS corr
+       THEN covar_pop(amount_usd, CAST(is_failed AS DOUBLE))
+            / sqrt(var_pop(amount_usd) * var_pop(CAST(is_failed AS DOUBLE))) END AS corr
 FROM facts WHERE amount_is_valid AND isfinite(amount_usd) GROUP BY delivery_speed_label"""
 
 DAILY_ATV_ANOMALIES_SQL = sql.FACTS + f""", d AS (
@@ -168,7 +169,8 @@ p AS (
     (CAST(n1 AS DOUBLE) / CAST(tot1 AS DOUBLE) - CAST(n0 AS DOUBLE) / CAST(tot0 AS DOUBLE)) * {_BASE} AS mix,
     CASE WHEN n1 > 0 THEN CAST(n1 AS DOUBLE) / CAST(tot1 AS DOUBLE) * ({_A1} - {_BASE}) ELSE 0.0 END AS rate
   FROM w WHERE tot0 > 0 AND tot1 > 0),
-g AS (SELECT corridor, tot0, tot1, tsum0, tsum1, sum(mix) AS mix, sum(rate) AS rate FROM p GROUP BY corridor, tot0, tot1, tsum0, tsum1)
+g AS (SELECT corridor, tot0, tot1, tsum0, tsum1, CAST(sum(CAST(mix AS DECIMAL(38,12))) AS DOUBLE) AS mix,
+        CAST(sum(CAST(rate AS DECIMAL(38,12))) AS DOUBLE) AS rate FROM p GROUP BY corridor, tot0, tot1, tsum0, tsum1)
 SELECT corridor,
   {sql.rnd("CAST(tsum0 AS DOUBLE) / CAST(tot0 AS DOUBLE)", 2)} AS atv_prior_30d,
   {sql.rnd("CAST(tsum1 AS DOUBLE) / CAST(tot1 AS DOUBLE)", 2)} AS atv_last_30d,
