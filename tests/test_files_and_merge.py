@@ -77,3 +77,16 @@ def test_missing_table_is_an_input_error(spark, scratch):
 
     with pytest.raises(InputError, match="transfer_events"):
         raw_events(spark, os.path.join(scratch, "no-such-folder"))
+
+
+def test_cleaning_job_report_equals_separate_counts(spark, data_root, scratch):
+    from corridorlens.operators import quality
+    from corridorlens.plans import cleaning
+
+    base = f"{data_root}/odd"
+    report = cleaning.clean_transfer_log_job(spark, base, os.path.join(scratch, "job-facts"))
+    raw = spark.read.parquet(f"{base}/transfer_events.parquet")
+    facts = build_facts(raw)
+    assert rows_of(report.quality.collect()) == rows_of(quality.quality_counts(raw, facts).collect())
+    assert rows_of(report.outcomes.collect()) == rows_of(quality.outcome_counts(facts).collect())
+    assert report.facts.count() == facts.count()
