@@ -54,3 +54,21 @@ def parse_amount(raw: Column) -> Column:
 def amount_is_valid(amount: Column, low: float = 0.01, high: float = 1_000_000.0) -> Column:
     """True exactly when the amount is present and within [low, high]; never null."""
     return F.coalesce(amount.between(F.lit(low), F.lit(high)), F.lit(False))
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` wall-clock time.
+
+    Built from the date, hour, minute and second fields, which Spark reads
+    from a wall-clock time without any time zone; ``timestamp_diff`` and
+    ``date_format`` would convert through the session time zone and shift
+    times that fall in a daylight-saving gap.
+    """
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400) + F.hour(ts) * F.lit(3_600) + F.minute(ts) * F.lit(60)
+    fraction = (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return seconds * F.lit(1_000_000) + fraction
+
+
+def hour_of(ts: Column) -> Column:
+    """A ``timestamp_ntz`` wall-clock time cut to the hour, without any time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -21,7 +21,7 @@ from corridorlens.functions.columns import (
     RAW_TEXT_COLUMNS,
     STAGE_COLUMNS,
 )
-from corridorlens.functions.parse import amount_is_valid, amount_of, parse_stage_time, stage_time_of
+from corridorlens.functions.parse import amount_is_valid, amount_of, parse_stage_time, stage_time_of, wall_micros
 from corridorlens.functions.status import status_rank
 from corridorlens.functions.text import (
     MISSING_TOKENS,
@@ -100,7 +100,7 @@ def stages_in_order(stages: Sequence[str] = STAGE_COLUMNS) -> Column:
 
 def completion_hours() -> Column:
     """Hours from initiation to completion for completed, consistently timed rows; else null."""
-    seconds = F.timestamp_diff("MICROSECOND", F.col("initiated_at"), F.col("completed_at")) / F.lit(1e6)
+    seconds = (wall_micros(F.col("completed_at")) - wall_micros(F.col("initiated_at"))) / F.lit(1e6)
     ok = (
         (F.col("status") == F.lit("completed"))
         & F.col("timestamps_consistent")

@@ -178,7 +178,7 @@ def corridor_weekly_kpis(facts: DataFrame) -> DataFrame:
 
     Transfers without an initiation time belong to no week.
     """
-    week = F.to_date(F.date_trunc("week", F.col("initiated_at")))
+    week = F.trunc(F.to_date(F.col("initiated_at")), "week")
     total = F.count(F.lit(1))
     dropped = count_where(F.col("is_dropped_off"))
     failed = count_where(F.col("is_failed"))

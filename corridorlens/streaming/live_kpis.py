@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corridorlens.functions.numeric import pct, rnd
-from corridorlens.functions.parse import amount_is_valid, parse_amount, parse_stage_time
+from corridorlens.functions.parse import amount_is_valid, parse_amount, parse_stage_time, wall_micros
 from corridorlens.functions.status import status_rank
 from corridorlens.operators.clean import has_id, normalized_category
 
@@ -43,9 +43,6 @@ CONTRIBUTION = ("corridor", "completed", "failed", "settled", "amount_micros")
 # not need this package installed; it uses only pandas and names defined here.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Wall-clock microseconds are counted from this instant (no time zone involved).
-EPOCH = "1970-01-01 00:00:00"
-
 # Amounts are carried as whole micro-dollars (valid amounts have at most six
 # decimals in the exact sums, and are at most 1,000,000).
 MICROS = 1_000_000
@@ -61,7 +58,7 @@ def keyed_contributions(raw: DataFrame) -> DataFrame:
         "transaction_id",
         status_rank(status).cast("int").alias("rank"),
         initiated.isNull().alias("undated"),
-        F.coalesce(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), initiated), F.lit(0)).alias("initiated_us"),
+        F.coalesce(wall_micros(initiated), F.lit(0)).alias("initiated_us"),
         F.col("event_seq").alias("seq"),
         F.concat(normalized_category("send_country"), F.lit(" -> "), normalized_category("receive_country")).alias(
             "corridor"

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corridorlens.functions.columns import RAW_TEXT_COLUMNS
+from corridorlens.functions.parse import hour_of
 from corridorlens.operators import kpis, quality
 from corridorlens.operators.analysis import raw_corridor
 from corridorlens.operators.clean import clean_snapshots, has_id, pick_survivors
@@ -210,7 +211,7 @@ def quality_from_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def _arrival_keys(raw: DataFrame) -> DataFrame:
     return raw.select(
         raw_corridor().alias("corridor"),
-        F.date_trunc("hour", F.col("received_at")).alias("hour"),
+        hour_of(F.col("received_at")).alias("hour"),
         "transaction_id",
         has_id().alias("_has_id"),
     )
