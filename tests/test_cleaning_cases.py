@@ -256,3 +256,24 @@ def test_result_ignores_partitioning(spark, data_root):
     one_part = clean.build_facts(raw.coalesce(1)).select(F.sha2(F.to_json(F.struct("*")), 256).alias("h"))
     many = clean.build_facts(raw.repartition(13)).select(F.sha2(F.to_json(F.struct("*")), 256).alias("h"))
     assert one_part.exceptAll(many).count() == 0 and many.exceptAll(one_part).count() == 0
+
+
+def test_results_ignore_session_time_zone(spark):
+    # 02:30 on 2026-03-08 does not exist in New York (clocks jump from 02:00 to 03:00).
+    from corridorlens.functions.parse import hour_of
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = one(
+            spark,
+            initiated_at="2026-03-08 01:30:00",
+            authorized_at="2026-03-08 02:10:00",
+            in_transit_at="2026-03-08 02:20:00",
+            completed_at="2026-03-08 02:30:00.5",
+        )
+        assert r.time_to_completion_hours == 3600.5 / 3600
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 45),)], "t timestamp_ntz")
+        assert df.select(hour_of(F.col("t"))).first()[0] == dt.datetime(2026, 3, 8, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
