@@ -53,11 +53,16 @@ def failure_pipeline(reg: float = 0.01, iterations: int = 50, features: int = HA
     return Pipeline(stages=[hasher, model])
 
 
-def fit_failure_model(facts: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training rows; return the model and the prepared rows (all of them)."""
+def fit_failure_model(facts: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training rows, save the model to ``model_path`` and load it back for scoring.
+
+    The loaded model carries no training summary (which would tie the model
+    shipped to every task to the driver's session); it is also the artefact a
+    scoring job would read. Returns the model and the prepared rows (all of them).
+    """
     rows = model_input(facts)
-    model = failure_pipeline().fit(rows.where(~F.col("held_out")))
-    return model, rows
+    failure_pipeline().fit(rows.where(~F.col("held_out"))).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path), rows
 
 
 def holdout_auc(model: PipelineModel, rows: DataFrame) -> float:

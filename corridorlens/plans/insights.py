@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corridorlens.operators import analysis, bridges, kpis, model
 from corridorlens.plans import sql_parts as sql
 from corridorlens.plans import reports
-from corridorlens.plans.common import facts_of, raw_events
+from corridorlens.plans.common import facts_of, new_work_path, raw_events
 
 # Fact columns the failure model learns from.
 MODEL_COLUMNS = (
@@ -93,7 +93,7 @@ def corridor_weekly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lanes ranked by the learned chance of failure, beside their observed failure share."""
     facts = facts_of(spark, base_dir, MODEL_COLUMNS, stored=True)
-    fitted, rows = model.fit_failure_model(facts)
+    fitted, rows = model.fit_failure_model(facts, new_work_path(spark, "failure-model"))
     return model.lane_failure_propensity(fitted, rows)
 
 

@@ -50,9 +50,9 @@ def test_quantiles_within_rank_error(spark, base):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def test_failure_model_beats_chance_on_held_out_rows(spark, base):
+def test_failure_model_beats_chance_on_held_out_rows(spark, base, scratch):
     facts = facts_of(spark, base, insights.MODEL_COLUMNS)
-    fitted, rows = model.fit_failure_model(facts)
+    fitted, rows = model.fit_failure_model(facts, f"{scratch}/failure-model")
     assert model.holdout_auc(fitted, rows) > 0.6
     lanes = model.lane_failure_propensity(fitted, rows).collect()
     assert all(0.0 <= r.predicted_failure_pct <= 100.0 for r in lanes)
