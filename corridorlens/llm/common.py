@@ -56,3 +56,10 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
             yield rows[~last]
     if rest is not None:
         yield rest
+
+
+def by_size(batches: Iterator[pd.DataFrame], column: str, size: int = 1 << 21) -> Iterator[pd.DataFrame]:
+    """Batches cut where their texts add up to ``size`` characters, so that what is made of them stays small."""
+    for batch in batches:
+        part = batch[column].str.len().fillna(0).cumsum() // size
+        yield from (rows for _, rows in batch.groupby(part.to_numpy(), sort=True))
