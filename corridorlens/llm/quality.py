@@ -80,7 +80,7 @@ class View:
             at = np.where(np.isnan(value), len(edges) + 1, np.searchsorted(edges, value, "right"))
             parts.append(np.eye(len(edges) + 2)[at])
         for c, known in self.names.items():
-            parts.append(np.eye(len(known) + 1)[[known.get(v, len(known)) for v in rows[c]]].reshape(len(rows), -1))
+            parts.append(np.eye(len(known) + 1)[np.array([known.get(v, len(known)) for v in rows[c]], int)])
         return np.column_stack(parts)
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> None:
@@ -154,7 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, pool_ro
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool_rows)
     others = _inputs(docs.join(F.broadcast(chosen), "doc_id"), F.lit(None).cast("int").alias("y"))
     pool = in_order(others.mapInPandas(scan, schema).toPandas())
-    return co_train(*[[t[TEXT_COLUMNS], metadata_view(t)] if t is not None else known["y"].to_numpy(float) for t in (known, None, pool)])
+    both = lambda rows: [rows[TEXT_COLUMNS], metadata_view(rows)]
+    return co_train(both(known), known["y"].to_numpy(float), both(pool))
 
 
 def score_quality(docs: DataFrame, model: CoTrained) -> DataFrame:

@@ -102,7 +102,7 @@ def fit(texts: list[set[str]], y: np.ndarray, swap_weight: float = SWAP_WEIGHT)
 
     x = np.array([row(words) for words in texts]).reshape(len(texts), len(names))
     changes = [row(other) - row(words) for words in texts for other in swapped(words)] if named & at.keys() else []
-    weights = fit_logistic(x, y, 1.0, np.array(changes).reshape(-1, len(names)), swap_weight / max(1, len(changes)) * len(texts))
+    weights = fit_logistic(x, y, 1.0, np.array(changes).reshape(len(changes), len(names)), swap_weight / max(1, len(changes)) * len(texts))
     return WordModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
 
 
