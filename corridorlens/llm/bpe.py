@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import pre_tokenizers
 
-from corridorlens.llm.common import documents
+from corridorlens.llm.common import by_size, documents
 
 #: How byte-level BPE vocabularies of this family cut a text into pieces that merges never cross.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,7 +24,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 VERSIONED = regex.compile(r"[\u0530-\U0010FFFF]")
 
 #: Words, and pieces, whose ids a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -178,7 +178,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(definition.value)
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             ids = [encoder.encode(t or "") for t in batch["text"]]
             out = pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in ids]})
             out["ids_sha256"] = [hashlib.sha256(i).hexdigest() for i in ids]
