@@ -21,8 +21,8 @@ from corridorlens.sources.facts import read_facts
 from corridorlens.sources.tables import InputError
 
 
-def _print(df, limit: int = 1000) -> None:
-    for row in df.limit(limit).collect():
+def _print(df) -> None:
+    for row in df.toLocalIterator():
         print("  ".join("n/a" if v is None else str(v) for v in row))
 
 

@@ -36,16 +36,13 @@ def exact_sum(x: Column) -> Column:
     return F.sum(x.try_cast(SUM_TYPE))
 
 
-def exact_mean(x: Column, unbounded: bool = False) -> Column:
+def exact_mean(x: Column) -> Column:
     """Aggregate: exact decimal sum of ``x`` divided by its count, as a double.
 
-    Null when there is no non-null value. With ``unbounded`` the column may hold
-    values too large for the decimal sum (or infinities); the mean of such a
-    group falls back to the double average.
+    Null when there is no non-null value. A group with a value too large for the
+    decimal sum, or an infinity, gets the double average of all its values instead.
     """
     mean = F.try_divide(exact_sum(x).cast("double"), F.count(x).cast("double"))
-    if not unbounded:
-        return mean
     return F.when(F.max(F.abs(x)) < F.lit(EXACT_SUM_LIMIT), mean).otherwise(F.avg(x))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from corridorlens.functions.numeric import count_where, exact_mean, exact_sum, pct, rnd
 
+MICROSECONDS_PER_HOUR = 3.6e9
+
 
 def settled() -> Column:
     """Completed transfers with a valid amount: the population behind every ATV."""
@@ -37,14 +39,14 @@ def dropoff_rate_by_corridor(facts: DataFrame, by: Sequence[str] = ()) -> DataFr
     return out.orderBy(*by, F.desc("dropoff_rate_pct"), "corridor")
 
 
-def atv_by_payout_method(facts: DataFrame, by: Sequence[str] = (), unbounded: bool = False) -> DataFrame:
+def atv_by_payout_method(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """ATV of settled transfers per payout method; methods without one are absent."""
     out = (
         facts.where(settled())
         .groupBy(*by, "payout_method")
         .agg(
             F.count(F.lit(1)).alias("completed_count"),
-            rnd(exact_mean(F.col("amount_usd"), unbounded), 2).alias("atv_usd"),
+            rnd(exact_mean(F.col("amount_usd")), 2).alias("atv_usd"),
         )
     )
     return out.orderBy(*by, "atv_usd", "payout_method")
@@ -120,14 +122,18 @@ def lifecycle_funnel(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def completion_time_by_lane(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, least and greatest completion hours per lane over timed completions."""
+    """Count, mean, least and greatest completion hours per lane over timed completions.
+
+    The mean divides an exact sum of whole microseconds, so it does not depend on the order of rows.
+    """
     hours = F.col("time_to_completion_hours")
+    microseconds = F.sum(F.rint(hours * MICROSECONDS_PER_HOUR).cast("decimal(20,0)"))
     out = (
         facts.where(hours.isNotNull())
         .groupBy(*by, "corridor", "payout_method")
         .agg(
             F.count(F.lit(1)).alias("completed_timed"),
-            F.avg(hours).alias("mean_hours"),
+            (microseconds.cast("double") / 1e6 / F.count(hours) / 3600).alias("mean_hours"),
             F.min(hours).alias("min_hours"),
             F.max(hours).alias("max_hours"),
         )

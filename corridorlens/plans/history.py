@@ -43,8 +43,8 @@ def upsert_job(spark: SparkSession, old: DataFrame, new: DataFrame, out_path: st
 
 
 def archive_atv_by_payout_method(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ATV per payout method over the upgraded older fact table (its amounts are unbounded)."""
-    return kpis.atv_by_payout_method(upgrade_archive_facts(spark, base_dir), unbounded=True)
+    """ATV per payout method over the upgraded older fact table."""
+    return kpis.atv_by_payout_method(upgrade_archive_facts(spark, base_dir))
 
 
 def combined_atv_trend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from corridorlens.functions.columns import RAW_TEXT_COLUMNS
 from corridorlens.functions.text import MISSING_TOKENS, null_if_missing_token
 from corridorlens.operators.joins import broadcast_if_small
 
-# A field separator: a comma followed by an even number of double quotes up to the
-# end of the line, i.e. a comma outside quotes. Possessive quantifiers keep long
-# lines from backtracking.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field with the comma before it. Only a quote right after the comma opens a quoted
+# field; quotes elsewhere are ordinary characters. Possessive quantifiers keep long lines
+# from backtracking.
+QUOTED = r'"((?:[^"]++|"")*+)"'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 OPTIONAL_COLUMNS = ("channel",)
 
@@ -35,12 +36,11 @@ def split_csv_line(line: Column) -> Column:
     A trailing carriage return is dropped first. Empty fields stay as empty strings.
     """
     text = F.regexp_replace(line, "\r$", "")
-    raw = F.split(text, SEPARATOR_PATTERN, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+        return F.when(f.rlike(f"^{QUOTED}"), F.concat(inner, F.regexp_extract(f, f"^{QUOTED}(.*)$", 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,21 @@ def write_facts(df: DataFrame, path: str, fmt: str = "parquet", nonempty: DataFr
 
 
 def read_facts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a fact table written by ``write_facts`` with the declared column types."""
+    """Read a fact table written by ``write_facts`` with the declared column types.
+
+    A missing or empty table is an ``InputError``: reports over nothing would look like results.
+    """
+    try:
+        facts = _load_facts(spark, path, fmt)
+        empty = facts.isEmpty()
+    except AnalysisException as err:
+        raise InputError(f"cannot read the fact table at {path}: {err.getCondition() or err}") from err
+    if empty:
+        raise InputError(f"the fact table at {path} is empty")
+    return facts
+
+
+def _load_facts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         raw = spark.read.option("header", True).csv(path)
         types = {f.name: f.dataType for f in FACT_SCHEMA.fields}

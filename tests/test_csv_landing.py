@@ -27,6 +27,10 @@ from tests.helpers import rows_of
         ('""', [""]),
         ("a,b\r", ["a", "b"]),
         (" a , b ", [" a ", " b "]),
+        ('a,b"c,d', ["a", 'b"c', "d"]),
+        ('a"b",c"', ['a"b"', 'c"']),
+        ('"a"b,c', ["ab", "c"]),
+        (',"",', ["", "", ""]),
         ('"' + "x" * 20000 + '",1', ["x" * 20000, "1"]),
     ],
 )

@@ -53,6 +53,15 @@ def test_empty_result_is_refused_and_old_table_kept(spark, scratch):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_missing_and_empty_fact_tables_are_input_errors(spark, scratch):
+    with pytest.raises(InputError, match="cannot read"):
+        read_facts(spark, os.path.join(scratch, "no-such-table"))
+    path = os.path.join(scratch, "facts-empty")
+    some_facts(spark).where("false").write.parquet(path)
+    with pytest.raises(InputError, match="is empty"):
+        read_facts(spark, path)
+
+
 def test_upgrade_adds_flag_without_range_check(spark):
     old = some_facts(spark).drop("amount_is_valid").withColumn("amount_usd", F.lit(-5.0))
     up = archive.upgrade_facts(old).first()

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from corridorlens.__main__ import _print
 from corridorlens.functions.columns import FACT_SCHEMA
+from corridorlens.functions.numeric import exact_mean
 from corridorlens.operators import kpis, periods, reshape, slices
 
 ROWS = [
@@ -187,3 +189,20 @@ def test_trend_long(facts):
 def test_plans_stay_in_the_jvm(facts):
     plan = facts.transform(kpis.speed_failure_profile)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_huge_amounts_count_in_means(spark):
+    amounts = spark.createDataFrame([(1e33,), (10.0,)], "x double")
+    assert amounts.agg(exact_mean(amounts.x)).first()[0] == pytest.approx(5e32)
+
+
+def test_mean_hours_do_not_depend_on_partitioning(spark):
+    rows = [("a -> b", "card", (i * 7919 % 100003) / 3.6e3 + 1 / 3.6e9) for i in range(3000)]
+    facts = spark.createDataFrame(rows, "corridor string, payout_method string, time_to_completion_hours double")
+    means = {kpis.completion_time_by_lane(facts.repartition(n)).first().mean_hours for n in (3, 11)}
+    assert len(means) == 1
+
+
+def test_command_line_prints_every_row(spark, capsys):
+    _print(spark.range(1001))
+    assert len(capsys.readouterr().out.split()) == 1001
