@@ -6,7 +6,6 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,8 +22,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Letters from here on changed class between Unicode versions; the tokenizers library then says what is a letter.
 VERSIONED = regex.compile(r"[\u0530-\U0010FFFF]")
 
-#: Words, and pieces, whose ids a worker remembers.
-REMEMBERED = 1 << 18
+#: Words, and pieces, whose ids a task remembers.
+REMEMBERED = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -159,12 +158,6 @@ class Encoder:
         return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder of a worker process, kept with its memory from task to task."""
-    return Encoder(definition)
-
-
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFrame:
     """doc_id, n_tokens, SHA-256 of the ids and of the decoded text, and (``with_ids``) the ids themselves.
 
@@ -177,7 +170,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
         definition = spark.sparkContext.broadcast(file.read())
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(definition.value)
+        encoder = Encoder(definition.value)
         for batch in by_size(batches, "text"):
             ids = [encoder.encode(t or "") for t in batch["text"]]
             out = pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in ids]})
