@@ -61,7 +61,7 @@ class Cascade:
         self.levels: list[tuple[str, int, int]] = []
         if not listed:
             return
-        held = universe.sparkSession.createDataFrame([(k,) for k in sorted(set(listed))], "key string")
+        held = universe.sparkSession.range(1).select(F.explode(F.split(F.lit("\0".join(sorted(set(listed)))), "\0")).alias("key"))
         others = universe.join(F.broadcast(held), "key", "left_anti")
         odds = len(listed) / (math.sqrt(2) * max(others.count(), 1))
         while size := held.count():
