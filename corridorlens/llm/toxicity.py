@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,9 +63,11 @@ class WordModel:
         return float(sigmoid(np.float64(self.intercept + sum(map(self.weights.get, with_stems(words_of(text)) & self.weights.keys())))))
 
 
-def telling_words(texts: list[set[str]], y: np.ndarray) -> list[str]:
+def telling_words(texts: Iterable[set[str]], y: np.ndarray) -> list[str]:
     """Words whose presence goes with one class, the clearest first."""
-    seen = {c: Counter(w for words, label in zip(texts, y) if label == c for w in words) for c in (0, 1)}
+    seen = {0: Counter(), 1: Counter()}
+    for words, label in zip(texts, y):
+        seen[int(label)].update(words)
     rows, of = len(y), np.array([(y == 0).sum(), (y == 1).sum()], float)
     names = [w for w in seen[0].keys() | seen[1].keys() if seen[0][w] + seen[1][w] >= MIN_DOCUMENTS]
     if not names or not of.all():
@@ -88,9 +90,9 @@ def swapped(words: set[str]) -> Iterator[set[str]]:
                     yield words - {named} | {other}
 
 
-def fit(texts: list[set[str]], y: np.ndarray, swap_weight: float = SWAP_WEIGHT) -> WordModel:
-    """Fit on texts (as sets of words) and 0/1 labels, penalising score changes under swapped groups."""
-    names = telling_words([with_stems(words) for words in texts], y)
+def fit(texts: list[str], y: np.ndarray, swap_weight: float = SWAP_WEIGHT) -> WordModel:
+    """Fit on texts (lower-cased words with spaces) and 0/1 labels, penalising score changes under swapped groups."""
+    names = telling_words((with_stems(set(text.split())) for text in texts), y)
     named = with_stems({w for group in IDENTITIES for w in group})
     names += sorted(named.difference(names)) if named.intersection(names) else []
     at = {w: i for i, w in enumerate(names)}
@@ -100,8 +102,8 @@ def fit(texts: list[set[str]], y: np.ndarray, swap_weight: float = SWAP_WEIGHT)
         out[[at[w] for w in with_stems(words) & at.keys()]] = 1
         return out
 
-    x = np.array([row(words) for words in texts]).reshape(len(texts), len(names))
-    changes = [row(other) - row(words) for words in texts for other in swapped(words)] if named & at.keys() else []
+    x = np.array([row(set(text.split())) for text in texts]).reshape(len(texts), len(names))
+    changes = [row(other) - row(words) for words in (set(text.split()) for text in texts) for other in swapped(words)] if named & at.keys() else []
     weights = fit_logistic(x, y, 1.0, np.array(changes).reshape(len(changes), len(names)), swap_weight / max(1, len(changes)) * len(texts))
     return WordModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
 
@@ -115,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Word
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", rows)
     local = in_order(sample.mapInPandas(scan, "doc_id bigint, words string, y int").toPandas())
-    return fit([set(w.split()) for w in local["words"]], local["y"].to_numpy(float))
+    return fit(local["words"].tolist(), local["y"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:

@@ -64,7 +64,7 @@ def test_base_counts(spark, docs_of, odd):
 
 def test_swapped_groups_score_alike():
     # Made-up training texts in which insults happen to stand beside one group's name.
-    texts = [{"women", "awful", "talk"}] * 40 + [{"men", "good", "talk"}] * 40 + [{"women", "good"}] * 4
+    texts = ["women awful talk"] * 40 + ["men good talk"] * 40 + ["women good"] * 4
     labels = np.array([1.0] * 40 + [0.0] * 44)
     gap = lambda model: abs(model.score("women talk") - model.score("men talk"))
     fair, plain = toxicity.fit(texts, labels), toxicity.fit(texts, labels, swap_weight=0.0)
