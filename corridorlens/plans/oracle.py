@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from corridorlens.streaming import jobs as streaming_jobs
-from corridorlens.plans import cleaning, dashboard, history, insights, reports
+from corridorlens.plans import causes, cleaning, dashboard, history, insights, reports
 
 ORACLE_SQL = {
     "scan_missing_tokens": cleaning.SCAN_MISSING_TOKENS_SQL,
@@ -58,4 +58,9 @@ ORACLE_SQL = {
     "atv_change_decomposition": insights.ATV_CHANGE_DECOMPOSITION_SQL,
     "lane_failure_drift": insights.LANE_FAILURE_DRIFT_SQL,
     "corridor_weekly_kpis": insights.CORRIDOR_WEEKLY_KPIS_SQL,
+    "fact_version_history": causes.FACT_VERSION_HISTORY_SQL,
+    "daily_kpi_restatement": causes.DAILY_KPI_RESTATEMENT_SQL,
+    "overdue_transfers": causes.OVERDUE_TRANSFERS_SQL,
+    "atv_break_date": causes.ATV_BREAK_DATE_SQL,
+    "failure_before_atv_fall": causes.FAILURE_BEFORE_ATV_FALL_SQL,
 }
