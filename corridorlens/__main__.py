@@ -1,6 +1,7 @@
 """Command line for the batch jobs, for use with ``spark-submit`` or ``python -m corridorlens``.
 
     python -m corridorlens clean  TABLES_DIR OUT_PATH      clean the raw log into a fact table
+    python -m corridorlens csv    FILE_OR_FOLDER OUT_PATH   clean CSV files into a fact table written as CSV
     python -m corridorlens report FACTS_PATH [--csv]        print the KPI report of a fact table
     python -m corridorlens slices TABLES_DIR                print headline KPIs of every saved selection
 
@@ -16,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from corridorlens.operators.archive import upgrade_facts
-from corridorlens.plans import cleaning, dashboard, reports
+from corridorlens.plans import cleaning, dashboard, landing, reports
 from corridorlens.sources.facts import read_facts
 from corridorlens.sources.tables import InputError
 
@@ -32,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     clean = sub.add_parser("clean", help="clean the raw log of a folder of tables into a fact table")
     clean.add_argument("tables_dir")
     clean.add_argument("out_path")
+    files = sub.add_parser("csv", help="clean a CSV file, or a folder of them, into a fact table written as CSV")
+    files.add_argument("path")
+    files.add_argument("out_path")
     report = sub.add_parser("report", help="print the KPI report of a written fact table")
     report.add_argument("facts_path")
     report.add_argument("--csv", action="store_true", help="the fact table is CSV with a header")
@@ -47,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
             _print(result.quality)
             print("outcomes:")
             _print(result.outcomes)
+        elif args.command == "csv":
+            rejected = landing.clean_csv_folder_job(spark, args.path, args.out_path).rejected
+            print("rejected files:")
+            _print(rejected)
         elif args.command == "report":
             facts = upgrade_facts(read_facts(spark, args.facts_path, "csv" if args.csv else "parquet"))
             for name, table in reports.kpi_tables(facts).items():

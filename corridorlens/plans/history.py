@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from corridorlens.functions.columns import FACT_COLUMNS
 from corridorlens.operators import archive, kpis, periods
 from corridorlens.plans import sql_parts as sql
-from corridorlens.plans.common import ARCHIVE, facts_of, materialize, new_work_path
-from corridorlens.sources.facts import write_facts
+from corridorlens.plans.common import ARCHIVE, facts_of, new_work_path
+from corridorlens.sources.facts import publish_facts, published_facts
 from corridorlens.sources.tables import read_table
 
 
@@ -26,20 +26,19 @@ def merged_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_fact_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged fact table as the upsert job writes it."""
     path = new_work_path(spark, "merged-facts")
-    old = read_table(spark, base_dir, ARCHIVE)
-    return upsert_job(spark, old, facts_of(spark, base_dir), path)
+    return upsert_job(spark, facts_of(spark, base_dir), path, read_table(spark, base_dir, ARCHIVE))
 
 
-def upsert_job(spark: SparkSession, old: DataFrame, new: DataFrame, out_path: str) -> DataFrame:
-    """Merge ``new`` fact rows into ``old`` and write the result to ``out_path``.
+def upsert_job(spark: SparkSession, new: DataFrame, path: str, first: DataFrame | None = None) -> DataFrame:
+    """Merge ``new`` fact rows into the versioned fact table at ``path``, which starts out as ``first``.
 
-    The merged table replaces whatever is at ``out_path``. It is computed into
-    the shared folder first, so ``out_path`` may be the very table ``old`` was
-    read from; rerunning with the same new rows leaves the table unchanged.
+    The merged rows become its current version once they are stored, so the job
+    can die at any point and be run again; with the same new rows it changes nothing.
     """
-    merged = materialize(spark, archive.merge_facts(old, new.select(*FACT_COLUMNS)), "merge-stage")
-    write_facts(merged, out_path)
-    return spark.read.parquet(out_path)
+    old = published_facts(spark, path)
+    old = first if old is None else old
+    new = new.select(*FACT_COLUMNS)
+    return publish_facts(new if old is None else archive.merge_facts(old, new), path)
 
 
 def archive_atv_by_payout_method(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corridorlens.functions.columns import FACT_COLUMNS
 from corridorlens.operators.clean import build_facts
 from corridorlens.plans.common import CSV_LINES, LANDING, materialize, new_work_path
 from corridorlens.sources import csv_files, csv_lines
-from corridorlens.sources.facts import write_facts
+from corridorlens.sources.facts import EXTRAS, read_facts, write_facts
 from corridorlens.sources.tables import read_table
 
 # Within one transfer id, a later position in the landing breaks a final tie.
@@ -63,10 +65,30 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -
     return csv_files.number_lines(located), csv_files.landing_listing(spark, folder, glob, folder)
 
 
-def clean_csv_folder_job(spark: SparkSession, folder: str, out_path: str, glob: str = "*.csv") -> DataFrame:
-    """Validate, load and clean a folder of landed CSV files; write the fact table to ``out_path``."""
-    lines, listing = read_landing_folder(spark, folder, glob)
-    rows = csv_lines.ingest_csv_lines(lines, listing)
-    stored = materialize(spark, csv_facts(rows), "csv-facts-stage")
-    write_facts(stored, out_path)
-    return spark.read.parquet(out_path)
+@dataclass
+class FolderReport:
+    """What cleaning a CSV file or folder gave: the fact table, and the files left out with the reason."""
+
+    facts: DataFrame
+    rejected: DataFrame
+
+
+def clean_lines_job(spark: SparkSession, lines: DataFrame, listing: DataFrame, out_path: str) -> FolderReport:
+    """Clean the lines of CSV files to a fact table written as CSV, every extra column kept in ``extras``."""
+    rows = csv_lines.ingest_csv_lines(lines, listing, optional=(), extras=True)
+    facts = build_facts(rows, tie_breakers=POSITION).select(*FACT_COLUMNS, EXTRAS)
+    write_facts(materialize(spark, facts, "csv-facts-stage"), out_path, "csv")
+    rejected = csv_lines.rejected_files(csv_lines.validate_csv_files(lines, listing))
+    return FolderReport(read_facts(spark, out_path, "csv"), rejected)
+
+
+def clean_csv_folder_job(spark: SparkSession, folder: str, out_path: str, glob: str = "*.csv") -> FolderReport:
+    """Validate, load and clean a CSV file or a folder of them; write the fact table as CSV to ``out_path``."""
+    return clean_lines_job(spark, *read_landing_folder(spark, folder, glob), out_path)
+
+
+def clean_csv_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact table of the landed lines, each file taken as a plain CSV file, as read back from the CSV written."""
+    lines = read_table(spark, base_dir, CSV_LINES)
+    unlisted = spark.createDataFrame([], "file_name string, byte_size bigint")
+    return clean_lines_job(spark, lines, unlisted, new_work_path(spark, "csv-folder")).facts

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlens.operators import kpis, periods, reshape
@@ -94,6 +96,17 @@ def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# What orders the lines of each report section, ascending.
+SECTION_ORDER = {
+    "dropoff_rate_by_corridor": "-dropoff_rate_pct",
+    "atv_by_payout_method": "atv_usd",
+    "worst_failing_lanes": "rank",
+    "speed_failure_profile": "-failure_rate_pct",
+    "atv_trend_by_corridor": "atv_change_pct",
+    "top_problem_lanes": "rank",
+}
+
+
 def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text KPI report over one fact table: one line per KPI row, by section.
 
@@ -106,38 +119,24 @@ def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_text(tables: dict[str, DataFrame]) -> DataFrame:
-    """Report lines (section_no, section, line_no, text) with each section in its intended order.
+    """Report lines (section_no, section, position, text), sorted by section, position and text.
 
-    The sections are small aggregates, so numbering their lines in one task each is cheap.
+    ``position`` is the measure that orders the lines of a section, negated where
+    the largest comes first. Labels are unbounded text, so lines are sorted across
+    tasks rather than numbered in one.
     """
     parts = []
-    for position, (name, table) in enumerate(tables.items()):
+    for number, (name, table) in enumerate(tables.items()):
         fields = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("n/a"))) for c in table.columns]
-        text = table.select(F.concat_ws("  ", *fields).alias("text"), *table.columns)
-        order = _section_order(name)
-        numbered = text.select(
-            F.lit(position).alias("section_no"),
-            F.lit(name).alias("section"),
-            F.row_number().over(Window.orderBy(*order)).alias("line_no"),
-            "text",
+        parts.append(
+            table.select(
+                F.lit(number).alias("section_no"),
+                F.lit(name).alias("section"),
+                F.expr(SECTION_ORDER[name]).cast("double").alias("position"),
+                F.concat_ws("  ", *fields).alias("text"),
+            )
         )
-        parts.append(numbered)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("section_no", "line_no")
-
-
-def _section_order(name: str) -> list:
-    orders = {
-        "dropoff_rate_by_corridor": [F.desc("dropoff_rate_pct"), F.asc("corridor")],
-        "atv_by_payout_method": [F.asc("atv_usd"), F.asc("payout_method")],
-        "worst_failing_lanes": [F.asc("rank")],
-        "speed_failure_profile": [F.desc("failure_rate_pct"), F.asc("delivery_speed_label")],
-        "atv_trend_by_corridor": [F.asc("atv_change_pct"), F.asc("corridor")],
-        "top_problem_lanes": [F.asc("rank")],
-    }
-    return orders[name]
+    return reduce(DataFrame.unionByName, parts).orderBy("section_no", "position", "text")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -31,6 +31,11 @@ def relative_name(path_col: F.Column, root: str | None) -> F.Column:
     return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(path_col)
 
 
+def decoded(path: F.Column) -> F.Column:
+    """A path that Spark gives percent-encoded, as plain text; a plus sign is an ordinary character."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def landing_listing(spark: SparkSession, paths: str | Sequence[str], glob: str = "*.csv", root: str | None = None) -> DataFrame:
     """Listing of landed files: file_name, byte_size, landed_at (content is not read).
 
@@ -50,7 +55,7 @@ def landing_listing(spark: SparkSession, paths: str | Sequence[str], glob: str =
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
     indexed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
-        relative_name(F.col("path"), root).alias("file_name")
+        relative_name(decoded(F.col("path")), root).alias("file_name")
     )
     empty = indexed.join(sized, on="file_name", how="left_anti").select(
         "file_name", F.lit(0).cast("bigint").alias("byte_size"), F.lit(None).cast("timestamp_ntz").alias("landed_at")
@@ -67,7 +72,7 @@ def located_lines(spark: SparkSession, paths: str | Sequence[str], glob: str = "
         .text(paths)
     )
     return text.select(
-        relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        relative_name(decoded(F.col("_metadata.file_path")), root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from corridorlens.functions.columns import RAW_TEXT_COLUMNS
 from corridorlens.functions.text import MISSING_TOKENS, null_if_missing_token
 from corridorlens.operators.joins import broadcast_if_small
+from corridorlens.sources.facts import EXTRAS
 
 # A field with the comma before it. Only a quote right after the comma opens a quoted
 # field; quotes elsewhere are ordinary characters. Possessive quantifiers keep long lines
@@ -103,12 +104,14 @@ def bind_by_header(
     data: DataFrame,
     columns: Sequence[str],
     tokens: Sequence[str] = MISSING_TOKENS,
+    extras: bool = False,
 ) -> DataFrame:
     """Pick named columns out of ``fields`` using each row's ``header``.
 
     A name absent from the header, or a field beyond the end of a short line,
     gives null; so do empty fields and missing-value tokens. Other text is kept
-    exactly, spaces included.
+    exactly, spaces included. With ``extras`` all other columns of the header
+    follow as (name, value) pairs in header order.
     """
 
     def field(name: str) -> Column:
@@ -116,7 +119,16 @@ def bind_by_header(
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         return null_if_missing_token(value, tokens).alias(name)
 
-    return data.select("file_name", "line_no", *[field(c) for c in columns])
+    def other(name: Column, i: Column) -> Column:
+        value = null_if_missing_token(F.get("fields", i), tokens)
+        bound = name.isin(*columns) & (F.array_position("header", name) == i + 1)
+        return F.struct(name.alias("name"), value.alias("value"), bound.alias("bound"))
+
+    selected = [field(c) for c in columns]
+    if extras:
+        others = F.filter(F.transform("header", other), lambda c: ~c["bound"])
+        selected.append(F.transform(others, lambda c: F.struct(c["name"].alias("name"), c["value"].alias("value"))).alias(EXTRAS))
+    return data.select("file_name", "line_no", *selected)
 
 
 def ingest_csv_lines(
@@ -124,11 +136,13 @@ def ingest_csv_lines(
     listing: DataFrame,
     required: Sequence[str] = RAW_TEXT_COLUMNS,
     optional: Sequence[str] = OPTIONAL_COLUMNS,
+    extras: bool = False,
 ) -> DataFrame:
     """Raw text rows from every data line of the files whose verdict is 'ok'.
 
     Columns: file_name, line_no, the required columns and the optional ones
-    (null where a file lacks them). Lines of rejected files are not loaded.
+    (null where a file lacks them), and with ``extras`` all others as pairs.
+    Lines of rejected files are not loaded.
     """
     accepted = file_verdicts(lines, listing, required).where(F.col("verdict") == "ok").select(
         "file_name", "header"
@@ -137,7 +151,7 @@ def ingest_csv_lines(
     accepted = broadcast_if_small(accepted.checkpoint(), MAX_BROADCAST_FILES)
     data = parsed_lines(lines.where(F.col("line_no") >= 2))
     joined = data.join(accepted, on="file_name", how="inner")
-    return bind_by_header(joined, [*required, *optional])
+    return bind_by_header(joined, [*required, *optional], extras=extras)
 
 
 def rejected_files(verdicts: DataFrame) -> DataFrame:

@@ -83,6 +83,43 @@ def start_landing_stream(
     return writer.start()
 
 
+def _load(lines: DataFrame, listed: DataFrame, paths: LandingPaths, batch: str) -> None:
+    """Record the verdicts of these files and load the accepted ones, in folders named by batch."""
+    csv_lines.file_verdicts(lines, listed).drop("header").write.mode("overwrite").parquet(f"{paths.verdicts}/batch={batch}")
+    csv_lines.ingest_csv_lines(lines, listed).write.mode("overwrite").parquet(f"{paths.rows}/batch={batch}")
+
+
+def start_listed_stream(listing: DataFrame, lines: DataFrame, paths: LandingPaths) -> StreamingQuery:
+    """Process files as their entries arrive in ``listing``; vanished and empty files get a verdict, too.
+
+    ``lines`` is the table of all lines, read anew for the files of each batch.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _load(lines.join(batch.select("file_name"), "file_name", "left_semi"), batch, paths, f"listed-{batch_id}")
+
+    writer = listing.writeStream.foreachBatch(process).option("checkpointLocation", f"{paths.checkpoint}/listed")
+    return writer.trigger(availableNow=True).start()
+
+
+def start_unlisted_stream(arriving: DataFrame, lines: DataFrame, listing: DataFrame, paths: LandingPaths) -> StreamingQuery:
+    """Process files of the line stream ``arriving`` that the listing lacks, each in the first batch that shows it."""
+    spark = lines.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        names = batch.select("file_name").distinct().join(listing, "file_name", "left_anti")
+        done = spark.createDataFrame([], "file_name string, batch string")
+        if batch_id:
+            done = spark.read.parquet(paths.verdicts).select("file_name", F.col("batch").cast("string"))
+        done = done.where(F.col("batch") != f"unlisted-{batch_id}")
+        new = materialize(spark, names.join(done, "file_name", "left_anti"), f"unlisted-{batch_id}")
+        found = lines.join(new, "file_name", "left_semi")
+        _load(found, listing.where("false"), paths, f"unlisted-{batch_id}")
+
+    writer = arriving.select("file_name").writeStream.foreachBatch(process)
+    return writer.option("checkpointLocation", f"{paths.checkpoint}/unlisted").trigger(availableNow=True).start()
+
+
 def read_loaded_rows(spark: SparkSession, paths: LandingPaths) -> DataFrame:
     """Every row loaded so far."""
     return spark.read.parquet(paths.rows).drop("batch")

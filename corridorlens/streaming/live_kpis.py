@@ -1,6 +1,8 @@
 """Live drop-off and headline KPIs, revised incrementally as better snapshots arrive.
 
-Per transfer id, a stateful operator (``applyInPandasWithState``) remembers the
+The input is the change log of the continuous fact table
+(``transfer_log.read_change_stream``), which holds at most one row per id and
+batch however often an id was sent. Per transfer id, a stateful operator (``applyInPandasWithState``) remembers the
 sort key of the surviving snapshot and what that transfer contributes to the
 KPIs (its corridor, whether it completed, failed or settled, and its settled
 amount). When a micro-batch brings a better snapshot, the operator emits the
@@ -37,6 +39,10 @@ STATE_SCHEMA = (
     "corridor string, completed boolean, failed boolean, settled boolean, amount_micros long"
 )
 DELTA_SCHEMA = "sign int, corridor string, completed boolean, failed boolean, settled boolean, amount_micros long"
+TOTALS_SCHEMA = (
+    "corridor string, rows bigint, dropped_off bigint, completed bigint, failed bigint, settled bigint, "
+    "settled_micros decimal(38,0)"
+)
 CONTRIBUTION = ("corridor", "completed", "failed", "settled", "amount_micros")
 
 # The stateful function is shipped to the Python workers by value, so they do
@@ -79,10 +85,9 @@ def _native(value):
 
 def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit signed contribution changes when an id's surviving snapshot improves."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(list(KEY_FIELDS), ascending=True, kind="mergesort").iloc[-1]
-    new_key = tuple(_native(best[f]) for f in KEY_FIELDS)
-    new_part = tuple(_native(best[c]) for c in CONTRIBUTION)
+    rows = (row for batch in batches for row in batch[[*KEY_FIELDS, *CONTRIBUTION]].itertuples(index=False, name=None))
+    best = tuple(map(_native, max(rows, key=lambda row: row[:4])))
+    new_key, new_part = best[:4], best[4:]
     out = []
     if state.exists:
         old = tuple(state.get)
@@ -94,9 +99,9 @@ def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     yield pd.DataFrame(out, columns=["sign", *CONTRIBUTION])
 
 
-def corridor_deltas(raw: DataFrame) -> DataFrame:
+def corridor_deltas(changes: DataFrame) -> DataFrame:
     """Streaming signed contribution changes, one or two rows per improved transfer."""
-    return keyed_contributions(raw).groupBy("transaction_id").applyInPandasWithState(
+    return keyed_contributions(changes).groupBy("transaction_id").applyInPandasWithState(
         revise, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -113,9 +118,9 @@ def _signed_totals(deltas: DataFrame) -> DataFrame:
     )
 
 
-def start_live_kpi_stream(raw: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_live_kpi_stream(changes: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep running per-corridor totals current; version ``v`` holds the totals after batch ``v``."""
-    spark = raw.sparkSession
+    spark = changes.sparkSession
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
         deltas = _signed_totals(batch)
@@ -127,7 +132,7 @@ def start_live_kpi_stream(raw: DataFrame, totals_path: str, checkpoint: str, ava
         totals.where(F.col("rows") != 0).write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
 
     writer = (
-        corridor_deltas(raw).writeStream.outputMode("append").foreachBatch(accumulate).option("checkpointLocation", checkpoint)
+        corridor_deltas(changes).writeStream.outputMode("append").foreachBatch(accumulate).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -159,8 +164,9 @@ def _totals_before(spark: SparkSession, totals_path: str, batch_id: int) -> Data
 
 
 def current_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The latest per-corridor totals."""
-    return spark.read.parquet(f"{totals_path}/v={_latest_version(spark, totals_path)}")
+    """The latest per-corridor totals; no rows before the stream has seen any."""
+    last = _latest_version(spark, totals_path)
+    return spark.createDataFrame([], TOTALS_SCHEMA) if last is None else spark.read.parquet(f"{totals_path}/v={last}")
 
 
 def live_dropoff(totals: DataFrame) -> DataFrame:

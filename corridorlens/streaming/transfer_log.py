@@ -37,20 +37,26 @@ from corridorlens.operators.analysis import raw_corridor
 from corridorlens.operators.clean import clean_snapshots, has_id, pick_survivors
 from corridorlens.sources.tables import require_columns
 
-def read_raw_stream(
+def read_file_stream(
     spark: SparkSession,
     source_dir: str,
     schema,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of the raw log in ``source_dir`` (optionally only those matching ``file_glob``)."""
+    """Stream the Parquet files in ``source_dir`` (optionally only those matching ``file_glob``)."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return require_columns(reader.parquet(source_dir), RAW_TEXT_COLUMNS, "raw transfer stream")
+    return reader.parquet(source_dir)
+
+
+def read_raw_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of the raw log in ``source_dir``."""
+    raw = read_file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    return require_columns(raw, RAW_TEXT_COLUMNS, "raw transfer stream")
 
 
 @dataclass
@@ -105,6 +111,22 @@ def _read_log(spark: SparkSession, base: str) -> DataFrame | None:
         raise
 
 
+def read_change_stream(
+    spark: SparkSession, paths: StreamPaths, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the change log of the fact table: raw surviving rows, at most one per id and batch.
+
+    ``schema`` is that of the raw stream. The log may still be empty. A replayed
+    batch replaces its files, so files that have gone by the time they are read are
+    skipped; their rows arrive with the new files.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{paths.changes}/batch=-1")
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(paths.changes)
+
+
 def _newest_snapshot(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> int | None:
     """Batch number of the newest snapshot (at most ``upto`` if given), or None."""
     snaps = _read_log(spark, paths.snapshots)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from corridorlens.operators import kpis
 from corridorlens.operators.clean import build_facts
 from corridorlens.plans.cleaning import FACT_OUTPUT
+from corridorlens.plans import landing
+from corridorlens.streaming import jobs
 from corridorlens.streaming import live_kpis as live
 from corridorlens.streaming import transfer_log as tl
-from tests.helpers import rows_of
+from corridorlens.streaming.csv_landing import LandingPaths, read_loaded_rows, read_verdicts, start_listed_stream
+from tests.helpers import raw_frame, rows_of
 
 
 def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
@@ -41,12 +44,9 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
         tl.run_to_end(
             tl.start_fact_stream(stream, paths, live_views=("dropoff_rate_by_corridor",), compact_every=2),
             tl.start_counter_stream(tl.read_raw_stream(spark, stream_dir, raw.schema), paths),
-            live.start_live_kpi_stream(
-                tl.read_raw_stream(spark, stream_dir, raw.schema, max_files_per_trigger=1),
-                totals,
-                os.path.join(scratch, "stream-totals-checkpoint"),
-            ),
         )
+        changes = tl.read_change_stream(spark, paths, raw.schema, max_files_per_trigger=3)
+        tl.run_to_end(live.start_live_kpi_stream(changes, totals, os.path.join(scratch, "stream-totals-checkpoint")))
 
     deliver("part1", "a")
     deliver("part2", "b")
@@ -79,5 +79,46 @@ def test_stream_survives_restarts_and_copies(spark, data_root, scratch):
     assert counters.rows_loaded == raw.count() + _rows(spark, f"{source}/part1")
 
 
+def test_live_kpis_get_a_busy_transfer_once_per_batch(spark, scratch):
+    statuses = ["initiated", "authorized", "failed", "completed"]
+    busy = [{"transaction_id": "busy", "status": s, "amount_usd": "10"} for s in statuses * 100]
+    source = os.path.join(scratch, "busy-source")
+    raw = raw_frame(spark, [*busy, {"transaction_id": "other", "status": "failed"}])
+    raw.coalesce(1).write.parquet(source)
+    paths, totals = tl.StreamPaths(os.path.join(scratch, "busy-job")), os.path.join(scratch, "busy-totals")
+    tl.run_to_end(tl.start_fact_stream(tl.read_raw_stream(spark, source, raw.schema), paths))
+    changes = tl.read_change_stream(spark, paths, raw.schema)
+    assert spark.read.parquet(paths.changes).groupBy("batch", "transaction_id").count().where("count > 1").isEmpty()
+    tl.run_to_end(live.start_live_kpi_stream(changes, totals, totals + "-checkpoint"))
+    assert tuple(live.live_headline(live.current_totals(spark, totals)).first()) == (2, 1, 1, 50.0, 50.0, 10.0)
+
+
+def test_live_kpis_before_any_row(spark, scratch):
+    paths, totals = tl.StreamPaths(os.path.join(scratch, "idle-job")), os.path.join(scratch, "idle-totals")
+    changes = tl.read_change_stream(spark, paths, raw_frame(spark, [{}]).schema)
+    tl.run_to_end(live.start_live_kpi_stream(changes, totals, totals + "-checkpoint"))
+    current = live.current_totals(spark, totals)
+    assert live.live_dropoff(current).isEmpty()
+    assert tuple(live.live_headline(current).first()) == (0, 0, 0, None, None, None)
+
+
 def _rows(spark, path):
     return spark.read.parquet(path).count()
+
+
+def test_landing_stream_matches_the_batch_jobs_across_a_restart(spark, data_root, scratch):
+    base, paths = f"{data_root}/odd", LandingPaths(os.path.join(scratch, "landing-job"))
+    tables = os.path.join(scratch, "landing-tables")
+    lines, listing = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("event_csv_lines", "landing_files"))
+    lines.write.parquet(f"{tables}/event_csv_lines.parquet")
+    # The listing arrives in two deliveries; a vanished and a zero-byte file are made up beside the given ones.
+    odd = spark.createDataFrame([("gone.csv", None), ("zero.csv", 0)], "file_name string, byte_size bigint")
+    listing = listing.unionByName(odd.withColumn("landed_at", F.lit("2026-01-01").cast("timestamp_ntz")), allowMissingColumns=True)
+    first = F.crc32("file_name") % 2 == 0
+    listing.where(first).write.parquet(f"{tables}/landing_files.parquet")
+    tl.run_to_end(start_listed_stream(jobs.table_stream(spark, tables, "landing_files"), lines, paths))
+    listing.where(~first).write.mode("append").parquet(f"{tables}/landing_files.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        jobs.run_landing_streams(spark, tables, paths)
+        assert rows_of(read_verdicts(spark, paths).collect()) == rows_of(landing.validate_csv_files(spark, tables).collect())
+        assert rows_of(read_loaded_rows(spark, paths).collect()) == rows_of(landing.ingest_csv_landing(spark, tables).collect())
