@@ -72,11 +72,7 @@ def start_landing_stream(
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         )
         located = materialize(spark, csv_files.located_lines(spark, files, "*", folder), f"landing-{batch_id}")
-        lines = csv_files.number_lines(located)
-        verdicts = csv_lines.file_verdicts(lines, listed).drop("header")
-        verdicts.write.mode("overwrite").parquet(f"{paths.verdicts}/batch={batch_id}")
-        rows = csv_lines.ingest_csv_lines(lines, listed)
-        rows.write.mode("overwrite").parquet(f"{paths.rows}/batch={batch_id}")
+        _load(csv_files.number_lines(located), listed, paths, str(batch_id))
 
     writer = listing.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from corridorlens.functions.columns import RAW_TEXT_COLUMNS
 from corridorlens.operators import kpis
 from corridorlens.operators.clean import build_facts
 from corridorlens.plans.cleaning import FACT_OUTPUT
@@ -14,7 +15,7 @@ from corridorlens.plans import landing
 from corridorlens.streaming import jobs
 from corridorlens.streaming import live_kpis as live
 from corridorlens.streaming import transfer_log as tl
-from corridorlens.streaming.csv_landing import LandingPaths, read_loaded_rows, read_verdicts, start_listed_stream
+from corridorlens.streaming.csv_landing import LandingPaths, read_loaded_rows, read_verdicts, start_landing_stream, start_listed_stream
 from tests.helpers import raw_frame, rows_of
 
 
@@ -122,3 +123,18 @@ def test_landing_stream_matches_the_batch_jobs_across_a_restart(spark, data_root
         jobs.run_landing_streams(spark, tables, paths)
         assert rows_of(read_verdicts(spark, paths).collect()) == rows_of(landing.validate_csv_files(spark, tables).collect())
         assert rows_of(read_loaded_rows(spark, paths).collect()) == rows_of(landing.ingest_csv_landing(spark, tables).collect())
+
+
+def test_folder_stream_loads_each_file_once(spark, scratch):
+    folder, paths = os.path.join(scratch, "landing folder"), LandingPaths(os.path.join(scratch, "folder-job"))
+    os.makedirs(folder)
+    header = ",".join(RAW_TEXT_COLUMNS)
+    # Made-up files, the second of them landing after the first run.
+    for name, text, loaded in (("a b.csv", f"{header}\nt1,US\nt2,MX\n", 2), ("bad+.csv", "x,y\n1,2\n", 2), ("c.csv", f"{header}\nt3\n", 3)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+        tl.run_to_end(start_landing_stream(spark, folder, paths))
+        assert read_loaded_rows(spark, paths).count() == loaded
+    verdicts = {r.file_name: r.verdict for r in read_verdicts(spark, paths).collect()}
+    assert verdicts == {"a b.csv": "ok", "bad+.csv": "missing_columns", "c.csv": "ok"}
+    assert read_verdicts(spark, paths).count() == 3
