@@ -25,6 +25,12 @@ VERSIONED = regex.compile(r"[\u0530-\U0010FFFF]")
 #: Words, and pieces, whose ids a task remembers.
 REMEMBERED = 1 << 17
 
+#: In place of rank and halves, for a token that no merge made.
+BYTE = (-1, -1, -1)
+
+#: Stands for the token before the first; nothing merges with it.
+NOTHING = -1
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files, mapped to the byte."""
@@ -33,6 +39,48 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Borders(dict):
+    """Whether BPE leaves two tokens side by side, merging nothing across their border, by the pair of ids.
+
+    Worked out when first asked for. ``rank`` gives the rank of each merge by its two
+    ids, ``halves`` the rank and halves of each merged id.
+    """
+
+    def __init__(self, rank: dict[tuple[int, int], int], halves: dict[int, tuple[int, int, int]]):
+        super().__init__()
+        self.rank, self.halves = rank, halves
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        """Walks the border backwards in time: of the two tokens that touch it, the one made last is undone first.
+
+        ``until_left`` and ``until_right`` are the ranks at which the present ones
+        are merged into what was undone. A merge across the border happens if it
+        ranks before both; of equal merges the leftmost goes first.
+        """
+        rank, halves = self.rank, self.halves
+        a, b = pair
+        until_left = until_right = len(rank)
+        made_left, made_right = halves.get(a, BYTE), halves.get(b, BYTE)
+        fits = True
+        while True:
+            across = rank.get((a, b))
+            if across is not None and across < until_left and across <= until_right:
+                fits = False
+                break
+            if made_left[0] < 0 and made_right[0] < 0:
+                break
+            if made_left[0] > made_right[0] or made_left[0] == made_right[0] and until_left >= until_right:
+                until_left, _, a = made_left
+                made_left = halves.get(a, BYTE)
+            else:
+                until_right, b, _ = made_right
+                made_right = halves.get(b, BYTE)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = fits
+        return fits
+
+
 class Encoder:
     """A vocabulary with merges, as read from a tokenizer file's JSON text."""
 
@@ -45,17 +93,16 @@ class Encoder:
         self.texts = {i: as_bytes(t) for t, i in vocabulary.items() if t not in self.special}
         self.texts |= {i: t.encode() for t, i in self.special.items()}
         self.packed = {i: i.to_bytes(4, "little") for i in self.texts}
-        #: Rank of each merge by its two ids; for each merged id its rank and halves.
-        self.rank: dict[tuple[int, int], int] = {}
-        self.halves: dict[int, tuple[int, int, int]] = {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
+        rank: dict[tuple[int, int], int] = {}
+        halves: dict[int, tuple[int, int, int]] = {}
+        for place, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             pair = vocabulary[left], vocabulary[right]
-            self.rank[pair] = rank
-            self.halves.setdefault(vocabulary[left + right], (rank, *pair))
+            rank[pair] = place
+            halves.setdefault(vocabulary[left + right], (place, *pair))
         self.matcher = ahocorasick.Automaton()
         for i, text in self.texts.items():
-            if i in self.halves or len(text) == 1:
+            if i in halves or len(text) == 1:
                 self.matcher.add_word(text.decode("latin-1"), (i, len(text)))
         self.matcher.make_automaton()
         self.pieces = regex.compile(PIECES)
@@ -64,36 +111,7 @@ class Encoder:
         #: Ids by piece, and by word with a space before it.
         self.seen: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the two tokens side by side, merging nothing across their border.
-
-        Walks the border backwards in time: of the two tokens that touch it, the
-        one made last is undone first. ``until_left`` and ``until_right`` are the
-        ranks at which the present ones are merged into what was undone. A merge
-        across the border happens if it ranks before both; of equal merges the
-        leftmost goes first.
-        """
-        if (found := self.fits.get((left, right))) is not None:
-            return found
-        a, b, until_left, until_right, fits = left, right, len(self.rank), len(self.rank), True
-        while True:
-            across = self.rank.get((a, b))
-            if across is not None and across < until_left and across <= until_right:
-                fits = False
-                break
-            made_left, made_right = self.halves.get(a, (-1,)), self.halves.get(b, (-1,))
-            if made_left[0] < 0 and made_right[0] < 0:
-                break
-            if made_left[0] > made_right[0] or made_left[0] == made_right[0] and until_left >= until_right:
-                until_left, a = made_left[0], made_left[2]
-            else:
-                until_right, b = made_right[0], made_right[1]
-        if len(self.fits) >= REMEMBERED:
-            self.fits.clear()
-        self.fits[left, right] = fits
-        return fits
+        self.fits = Borders(rank, halves)
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece.
@@ -102,22 +120,15 @@ class Encoder:
         compatible with the last token of what precedes it. The matcher gives all
         tokens ending at a place; following the last tokens back gives the ids.
         """
-        data = piece.encode().decode("latin-1")
-        tokens, lengths, fits = [-1] * (len(data) + 1), [0] * (len(data) + 1), self.fits
+        data, fits, texts = piece.encode().decode("latin-1"), self.fits, self.texts
+        last = [None] * len(data) + [NOTHING]  # by each prefix's last place; place -1 is before the text
         for end, (token, length) in self.matcher.iter(data):
-            end += 1
-            if lengths[end]:
-                continue
-            start = end - length
-            if start:
-                pair = tokens[start], token
-                if pair[0] < 0 or not (fits[pair] if pair in fits else self.compatible(*pair)):
-                    continue
-            tokens[end], lengths[end] = token, length
-        ids, at = [], len(data)
-        while at:
-            ids.append(tokens[at])
-            at -= lengths[at]
+            if last[end] is None and fits[last[end - length], token]:
+                last[end] = token
+        ids, at = [], len(data) - 1
+        while at >= 0:
+            ids.append(last[at])
+            at -= len(texts[last[at]])
         return ids[::-1]
 
     def _pieces(self, text: str) -> list[str]:
@@ -125,13 +136,15 @@ class Encoder:
             return [text[lo:hi] for _, (lo, hi) in self.library.pre_tokenize_str(text)]
         return self.pieces.findall(text)
 
+    def _packed_piece(self, piece: str) -> bytes:
+        if (ids := self.seen.get(piece)) is None:
+            if len(self.seen) >= REMEMBERED:
+                self.seen.clear()
+            ids = self.seen[piece] = b"".join(map(self.packed.__getitem__, self.encode_piece(piece)))
+        return ids
+
     def _packed_ids(self, text: str) -> bytes:
-        pieces, seen = self._pieces(text), self.seen
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        for piece in set(pieces).difference(seen):
-            seen[piece] = b"".join(map(self.packed.__getitem__, self.encode_piece(piece)))
-        return b"".join(map(seen.__getitem__, pieces))
+        return b"".join([self._packed_piece(piece) for piece in self._pieces(text)])
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens.
@@ -146,7 +159,9 @@ class Encoder:
         if len(known) > REMEMBERED:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self._packed_ids(" " + word)
+            # A space and letters are one piece.
+            plain = word.isascii() and word.isalpha()
+            known[word] = self._packed_piece(" " + word) if plain else self._packed_ids(" " + word)
         return self._packed_ids(first) + b"".join(map(known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
