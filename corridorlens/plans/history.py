@@ -17,10 +17,14 @@ def upgrade_archive_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.upgrade_facts(read_table(spark, base_dir, ARCHIVE))
 
 
-def merged_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lazy merge of the newly cleaned transfers into the upgraded older fact table."""
-    old = read_table(spark, base_dir, ARCHIVE)
-    return archive.merge_facts(old, facts_of(spark, base_dir).select(*FACT_COLUMNS))
+# What decides which of two fact rows of a transfer stays.
+MERGE_KEYS = ("transaction_id", "status", "initiated_at")
+
+
+def merged_facts(spark: SparkSession, base_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Lazy merge of the newly cleaned transfers into the upgraded older fact table: the id and ``columns``."""
+    new = facts_of(spark, base_dir, tuple(dict.fromkeys((*MERGE_KEYS, *columns))))
+    return archive.merge_facts(read_table(spark, base_dir, ARCHIVE), new, columns)
 
 
 def upsert_fact_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,13 +52,15 @@ def archive_atv_by_payout_method(spark: SparkSession, base_dir: str) -> DataFram
 
 def combined_atv_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corridor ATV trend over the merged history of older and new facts."""
-    return periods.atv_trend_by_corridor(merged_facts(spark, base_dir))
+    return periods.atv_trend_by_corridor(
+        merged_facts(spark, base_dir, ("corridor", "initiated_at", "amount_usd", "amount_is_valid", "is_completed"))
+    )
 
 
 def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Older fact rows replaced by later snapshots, with status and stage before and after."""
     old = read_table(spark, base_dir, ARCHIVE)
-    return archive.replaced_rows(old, facts_of(spark, base_dir)).orderBy("transaction_id")
+    return archive.replaced_rows(old, facts_of(spark, base_dir, (*MERGE_KEYS, "lifecycle_stage")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

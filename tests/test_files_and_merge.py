@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corridorlens.functions.columns import FACT_COLUMNS
 from corridorlens.operators import archive
 from corridorlens.operators.clean import build_facts
+from corridorlens.plans import history
 from corridorlens.sources.facts import read_facts, write_facts
 from corridorlens.sources.tables import InputError
 from tests.helpers import raw_frame, rows_of
@@ -99,3 +100,10 @@ def test_cleaning_job_report_equals_separate_counts(spark, data_root, scratch):
     assert rows_of(report.quality.collect()) == rows_of(quality.quality_counts(raw, facts).collect())
     assert rows_of(report.outcomes.collect()) == rows_of(quality.outcome_counts(facts).collect())
     assert report.facts.count() == facts.count()
+
+
+def test_merged_history_reads_only_the_columns_it_needs(spark, data_root, capsys):
+    for query in (history.combined_atv_trend, history.late_update_audit):
+        query(spark, f"{data_root}/odd").explain()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and "delivery_speed_label" not in plan
