@@ -66,17 +66,17 @@ def test_repeated_lines_go(spark, docs_of, odd):
     docs = docs_of(f"first text has its own words here\n{line}", f"{line.upper()}\nsecond text says another thing there", f"ok\n{line} today\nok", line)
     texts = {r.doc_id: (r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(spark, docs).collect()}
     assert texts[0][0].endswith(line) and texts[1] == ("second text says another thing there", 36) and texts[3] == ("", 0)
-    assert texts[2] == ("ok\nok", 5)
+    assert texts[2] == ("ok", 2)
     assert line_dedup.drop_repeated_lines(spark, odd).count() == 7
     assert line_dedup.drop_repeated_lines(spark, odd.limit(0)).count() == 0
 
 
 def test_similar_lines_meet_whatever_their_fingerprints(spark, docs_of):
-    """Groups are those of edit similarity alone, for lines of 6 to 120 made-up words with some words replaced."""
+    """Groups are those of edit similarity alone, for lines of 1 to 120 made-up words with some words replaced."""
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9)))
     lines = []
-    for size in (6, 10, 15, 25, 40, 70, 120) * 3:
+    for size in (1, 2, 4, 6, 10, 15, 25, 40, 70, 120) * 3:
         words = [word() for _ in range(size)]
         lines.append(" ".join(words))
         for share in (0, 0.05, 0.1):
@@ -87,3 +87,9 @@ def test_similar_lines_meet_whatever_their_fingerprints(spark, docs_of):
     roots = components(len(lines), lambda a, b: line_dedup.similar(lines[a], lines[b]))
     kept = {r.doc_id for r in line_dedup.drop_repeated_lines(spark, docs_of(*lines)).collect() if r.text}
     assert kept == set(roots)
+
+
+def test_short_lines_are_kept_once(spark, docs_of):
+    docs = docs_of("all rights reserved.\n\nfirst", "second\n\nAll rights  reserved.", "all rights reserved.")
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs).collect()}
+    assert texts == {0: "all rights reserved.\n\nfirst", 1: "second\n", 2: ""}
