@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corridorlens.llm.bpe import byte_letters
 from corridorlens.llm.common import broadcast_if_small, by_size, documents
 from corridorlens.plans.common import materialize
 
@@ -29,6 +32,10 @@ REMEMBERED = 1 << 23
 #: New words given to the tokenizer at a time.
 TOGETHER = 4096
 
+#: Latin letters (without the capital I with a dot, which has two in lower case), and ASCII marks that may follow.
+#: The tokenizer only lower-cases such words, and gives the marks ids of their own (an apostrophe may be part of an ending).
+PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
+
 
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space and never merges across it, so words are encoded once."""
@@ -37,22 +44,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.known: dict[str, bytes] = {"": b""}
         self.held = 0
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words; those of Latin letters go straight to the tokenizer's merges."""
+        known, merges, letters, others = self.known, self.tokenizer.model, self.letters, []
+        for word in words:
+            self.held += len(word) + 8
+            if plain := PLAIN.fullmatch(word):
+                body, marks = plain[1].lower(), plain[2]
+                if marks not in known:
+                    known[marks] = array("I", self.tokenizer.encode(marks, add_special_tokens=False).ids).tobytes()
+                if body not in known:
+                    shown = body if body.isascii() else body.encode().decode("latin-1").translate(letters)
+                    known[body] = array("I", [token.id for token in merges.tokenize(shown)]).tobytes()
+                known[word] = known[body] + known[marks]
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        known = self.known
-        new = list(set(words).difference(known))
+            self.known, self.held = {"": b""}, 0
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
         for at in range(0, len(new), TOGETHER):
-            some = new[at : at + TOGETHER]
-            for word, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-                self.held += len(word) + 8
-        return b"".join(map(known.__getitem__, words))
+            self._learn(new[at : at + TOGETHER])
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 def numbered(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -78,7 +100,7 @@ def token_pieces(spark: SparkSession, docs: DataFrame, tokenizer_file: str, capa
         encoder, seen, task = WordEncoder(definition.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         end = np.array([END], "<u4").tobytes()
         for batch in chain.from_iterable(by_size([b], "text") for b in batches):
-            ids = [encoder.encode(text or "") + end for text in batch["text"]]
+            ids = [found + end for found in encoder.encode([text or "" for text in batch["text"]])]
             cut = [(i, at // 4, tokens[at : at + 4 * capacity]) for i, tokens in enumerate(ids) for at in range(0, len(tokens), 4 * capacity)]
             of, start, parts = zip(*cut) if cut else ((), (), ())
             length = np.fromiter(map(len, parts), np.int64, len(parts)) // 4

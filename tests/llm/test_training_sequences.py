@@ -134,6 +134,18 @@ def test_packing_plan():
     assert len(filled(packing.best_two_fit(counts, 20), counts, 20)) == 2
 
 
+def test_ids_by_words_equal_ids_of_texts():
+    path = packing.default_tokenizer()
+    library, rng = Tokenizer.from_file(path), random.Random(4)
+    letters = "aabBcDehinoRst   \n\t'.,,!<|>éßİΣe\u0301中\u1100\u1161🙂\x85\u200b\x1c1"
+    texts = ["", " ", "a" * 300, "x<|endoftext|>, y", "it's two  SPACES, isn't it?! 'tis. don't.", "İstanbul, Türkiye."]
+    texts += ["".join(rng.choice(letters) for _ in range(rng.randint(1, 60))) for _ in range(3000)]
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    for some in (texts[:3], texts):
+        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(some)] == [library.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_packed_documents(spark, made_up):
     library, capacity = Tokenizer.from_file(packing.default_tokenizer()), 64
     rows = packing.pack(spark, made_up, packing.default_tokenizer(), capacity).collect()
