@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from corridorlens.streaming import jobs as streaming_jobs
-from corridorlens.plans import causes, cleaning, dashboard, history, insights, reports
+from corridorlens.plans import causes, cleaning, dashboard, history, insights, outcomes, reports
 
 ORACLE_SQL = {
     "scan_missing_tokens": cleaning.SCAN_MISSING_TOKENS_SQL,
@@ -63,4 +63,10 @@ ORACLE_SQL = {
     "overdue_transfers": causes.OVERDUE_TRANSFERS_SQL,
     "atv_break_date": causes.ATV_BREAK_DATE_SQL,
     "failure_before_atv_fall": causes.FAILURE_BEFORE_ATV_FALL_SQL,
+    "resent_transfers": outcomes.RESENT_TRANSFERS_SQL,
+    "completion_time_curve": outcomes.COMPLETION_TIME_CURVE_SQL,
+    "completion_forecast": outcomes.COMPLETION_FORECAST_SQL,
+    "atv_without_weekday_effect": outcomes.ATV_WITHOUT_WEEKDAY_EFFECT_SQL,
+    "speed_failure_odds": outcomes.SPEED_FAILURE_ODDS_SQL,
+    "atv_fall_segments": outcomes.ATV_FALL_SEGMENTS_SQL,
 }
