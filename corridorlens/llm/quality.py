@@ -140,13 +140,14 @@ def _inputs(docs: DataFrame, *more) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, pool_rows: int = POOL_ROWS) -> CoTrained:
     """Fit on at most ``rows`` labelled documents and a pool of at most ``pool_rows`` others, chosen by hashes of their ids.
 
-    Only their features come to the program.
+    Only their features come to the program. Other columns of ``docs`` are ignored.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.concat([batch.drop(columns="text"), _viewed(batch)], axis=1)
 
+    docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     schema = f"doc_id bigint, lang string, source string, n_chars double, y int, {VIEW_SCHEMA}"
     labelled = labelled_sample(docs, labels, "quality", rows)
     known = in_order(_inputs(labelled, "y").mapInPandas(scan, schema).toPandas())

@@ -86,3 +86,11 @@ def test_classifiers_take_odd_rows(spark, odd):
     assert toxicity.score_toxicity(odd, toxicity.train(odd, labels)).count() == 7
     assert quality.score_quality(odd, quality.train(odd, labels)).count() == 7
     assert quality.keep_good(odd.limit(0), labels).count() == 0
+
+
+def test_classifiers_ignore_extra_columns(spark, odd):
+    labels = spark.createDataFrame([(3, 1, 0), (5, 0, 1)], "doc_id bigint, quality int, toxic int")
+    more = odd.select("*", *(odd["text"].alias(c) for c in ("y", "high", "good", "quality", "toxic", "held_out", "score")))
+    assert toxicity.score_toxicity(more, toxicity.train(more, labels)).count() == 7
+    assert quality.score_quality(more, quality.train(more, labels)).count() == 7
+    assert quality.keep_good(more, labels).columns == more.columns
