@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corridorlens.functions.numeric import count_where, exact_sum, pct, rnd
+from corridorlens.functions.numeric import count_where, exact_mean, pct, rnd
 from corridorlens.operators.kpis import ranked, settled
 
 PERIOD_DAYS = 30
@@ -74,23 +74,19 @@ def period_membership(facts: DataFrame) -> DataFrame:
     return anchored.select("transaction_id", period.alias("period"))
 
 
-def _period_sums() -> list[Column]:
-    """Exact sums and counts of settled amounts in each period."""
+def _period_means() -> list[Column]:
+    """Counts and exact, unrounded means of settled amounts in each period."""
     amount = F.col("amount_usd")
     return [
-        count_where(settled() & in_prior()).alias("_prior_n"),
-        exact_sum(F.when(settled() & in_prior(), amount)).alias("_prior_sum"),
         count_where(settled() & in_last()).alias("_last_n"),
-        exact_sum(F.when(settled() & in_last(), amount)).alias("_last_sum"),
+        exact_mean(F.when(settled() & in_prior(), amount)).alias("_prior_mean"),
+        exact_mean(F.when(settled() & in_last(), amount)).alias("_last_mean"),
     ]
 
 
-def _period_means(df: DataFrame) -> DataFrame:
-    """Unrounded means of both periods and their change in percent; groups lacking either are dropped."""
-    prior = F.try_divide(F.col("_prior_sum").cast("double"), F.col("_prior_n").cast("double"))
-    last = F.try_divide(F.col("_last_sum").cast("double"), F.col("_last_n").cast("double"))
-    out = df.withColumns({"_prior_mean": prior, "_last_mean": last})
-    out = out.where(F.col("_prior_mean").isNotNull() & F.col("_last_mean").isNotNull())
+def _with_change(df: DataFrame) -> DataFrame:
+    """Change of the means in percent; groups lacking either are dropped."""
+    out = df.where(F.col("_prior_mean").isNotNull() & F.col("_last_mean").isNotNull())
     change = F.try_divide(F.col("_last_mean") - F.col("_prior_mean"), F.col("_prior_mean")) * F.lit(100.0)
     return out.withColumn("_change", change)
 
@@ -102,10 +98,10 @@ def atv_trend_by_corridor(facts: DataFrame, by: Sequence[str] = (), broadcast_gr
     gives an empty table, not an error.
     """
     anchored = with_anchor(facts.where(settled()), by, broadcast_groups)
-    sums = anchored.where(F.col("initiated_at") >= F.col("_prior_start")).groupBy(*by, "corridor").agg(
-        *_period_sums()
+    means = anchored.where(F.col("initiated_at") >= F.col("_prior_start")).groupBy(*by, "corridor").agg(
+        *_period_means()
     )
-    out = _period_means(sums).select(
+    out = _with_change(means).select(
         *by,
         "corridor",
         rnd(F.col("_prior_mean"), 2).alias("atv_prior_30d"),
@@ -131,9 +127,9 @@ def lane_risk_scores(facts: DataFrame, by: Sequence[str] = (), broadcast_groups:
         F.count(F.lit(1)).alias("_total"),
         count_where(F.col("is_failed")).alias("_failed"),
         count_where(in_last()).alias("initiated_volume"),
-        *_period_sums(),
+        *_period_means(),
     )
-    lanes = _period_means(lanes).withColumn("failure_rate_pct", pct(F.col("_failed"), F.col("_total")))
+    lanes = _with_change(lanes).withColumn("failure_rate_pct", pct(F.col("_failed"), F.col("_total")))
     risk = (
         F.abs(F.least(F.col("_change"), F.lit(0.0)))
         * F.col("initiated_volume")

@@ -206,3 +206,12 @@ def test_mean_hours_do_not_depend_on_partitioning(spark):
 def test_command_line_prints_every_row(spark, capsys):
     _print(spark.range(1001))
     assert len(capsys.readouterr().out.split()) == 1001
+
+
+def test_huge_amounts_count_in_both_parts_of_a_mean(spark):
+    last, prior = dt.datetime(2026, 3, 1), dt.datetime(2026, 1, 20)
+    rows = [("a", last, 1e33), ("a", last, 10.0), ("a", prior, 10.0), ("b", last, float("inf")), ("b", prior, 10.0)]
+    facts = spark.createDataFrame(rows, "corridor string, initiated_at timestamp_ntz, amount_usd double")
+    facts = facts.withColumns({"is_completed": F.lit(True), "amount_is_valid": F.lit(True)})
+    got = {r.corridor: r.atv_last_30d for r in periods.atv_trend_by_corridor(facts).collect()}
+    assert got == {"a": pytest.approx(5e32), "b": float("inf")}
