@@ -1,36 +1 @@
-"""Column expressions shared by the jobs: schema names, parsing, rounding and means."""
-
-from corridorlens.functions.columns import (
-    CATEGORY_COLUMNS,
-    FACT_COLUMNS,
-    LANE,
-    RAW_TEXT_COLUMNS,
-    STAGE_COLUMNS,
-)
-from corridorlens.functions.numeric import exact_mean, pct, rnd
-from corridorlens.functions.parse import parse_amount, parse_stage_time
-from corridorlens.functions.status import status_rank
-from corridorlens.functions.text import (
-    MISSING_TOKENS,
-    blank_to_unknown,
-    null_if_missing_token,
-    strip_ws,
-)
-
-__all__ = [
-    "CATEGORY_COLUMNS",
-    "FACT_COLUMNS",
-    "LANE",
-    "MISSING_TOKENS",
-    "RAW_TEXT_COLUMNS",
-    "STAGE_COLUMNS",
-    "blank_to_unknown",
-    "exact_mean",
-    "null_if_missing_token",
-    "parse_amount",
-    "parse_stage_time",
-    "pct",
-    "rnd",
-    "status_rank",
-    "strip_ws",
-]
+"""Column expressions shared by the jobs."""
