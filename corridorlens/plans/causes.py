@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlens.functions.columns import FACT_COLUMNS, LANE, RAW_TEXT_COLUMNS
-from corridorlens.operators import causes, versions
+from corridorlens.operators import causes, past_reports, versions
 from corridorlens.operators.clean import clean_snapshots, raw_columns_for
 from corridorlens.plans import reports
 from corridorlens.plans import sql_parts as sql
@@ -37,6 +37,16 @@ def daily_kpi_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.daily_restatement(_history(spark, raw))
 
 
+def past_corridor_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corridor report as it stood at the end of every day on which snapshots were received."""
+    raw = raw_events(spark, base_dir)
+    needed = raw.select(*raw_columns_for(("corridor", "amount_usd")), "received_at")
+    known = materialize(spark, past_reports.known_days(_history(spark, needed)), "known-days")
+    days = materialize(spark, raw.select(F.to_date("received_at").alias("report_date")).distinct(), "report-days")
+    anchors = materialize(spark, past_reports.past_anchors(known, days), "past-anchors")
+    return past_reports.past_corridor_reports(past_reports.past_totals(known, days), past_reports.past_trends(known, anchors))
+
+
 def overdue_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfers under way for longer than 99% of their lane's completed ones took, as of the latest snapshot."""
     columns = ("transaction_id", *LANE, "status", "amount_usd", "initiated_at", "time_to_completion_hours")
@@ -118,3 +128,14 @@ p AS (SELECT c.corridor, lag_days, a.rate, b.atv FROM (SELECT DISTINCT corridor
 SELECT corridor, lag_days, count(*) FILTER (rate IS NOT NULL AND atv IS NOT NULL) AS pairs,
   CASE WHEN min(rate) < max(rate) AND min(atv) FILTER (rate IS NOT NULL) < max(atv) FILTER (rate IS NOT NULL)
     THEN corr(rate, atv) END AS corr FROM p GROUP BY ALL"""
+
+PAST_CORRIDOR_REPORTS_SQL = _HISTORY + f""", days AS (SELECT DISTINCT received_at::DATE AS report_date FROM transfer_events),
+k AS (SELECT report_date, h.*, max(initiated_at) FILTER ({sql.SETTLED}) OVER (PARTITION BY report_date) AS anchor
+  FROM days JOIN h ON valid_from < report_date + INTERVAL 1 DAY
+    AND (valid_to IS NULL OR valid_to >= report_date + INTERVAL 1 DAY)),
+a AS (SELECT *, anchor - INTERVAL 30 DAY AS last_start, anchor - INTERVAL 60 DAY AS prior_start FROM k),
+trends AS (WITH {sql.trend_body('a', 'report_date, corridor')})
+SELECT report_date, corridor, count(*) AS total_transactions,
+  {sql.pct('count(*) FILTER (is_dropped_off)', 'count(*)')} AS dropoff_rate_pct,
+  any_value(atv_prior_30d) AS atv_prior_30d, any_value(atv_last_30d) AS atv_last_30d, any_value(atv_change_pct) AS atv_change_pct
+FROM k LEFT JOIN trends USING (report_date, corridor) GROUP BY report_date, corridor"""

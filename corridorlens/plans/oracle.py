@@ -63,6 +63,7 @@ ORACLE_SQL = {
     "overdue_transfers": causes.OVERDUE_TRANSFERS_SQL,
     "atv_break_date": causes.ATV_BREAK_DATE_SQL,
     "failure_before_atv_fall": causes.FAILURE_BEFORE_ATV_FALL_SQL,
+    "past_corridor_reports": causes.PAST_CORRIDOR_REPORTS_SQL,
     "resent_transfers": outcomes.RESENT_TRANSFERS_SQL,
     "completion_time_curve": outcomes.COMPLETION_TIME_CURVE_SQL,
     "completion_forecast": outcomes.COMPLETION_FORECAST_SQL,
