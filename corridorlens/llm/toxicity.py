@@ -34,7 +34,20 @@ IDENTITIES = (
     ("black", "white", "asian", "latino", "african", "european"),
     ("immigrants", "refugees", "foreigners", "natives"),
     ("blind", "deaf", "disabled", "old", "young"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("schwule", "lesben", "heterosexuelle"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("homosexuels", "lesbiennes", "hétérosexuels"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres", "chicas", "chicos"),
+    ("homosexuales", "lesbianas", "heterosexuales"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
+TERMS = [term for group in IDENTITIES for term in group]
 SWAP_WEIGHT = 50.0
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -90,21 +103,31 @@ def swapped(words: set[str]) -> Iterator[set[str]]:
                     yield words - {named} | {other}
 
 
+def counterfactuals(texts: Iterable[set[str]]) -> Iterator[tuple[set[str], set[str]]]:
+    """Pairs of word sets that should score alike: texts with swapped groups, or, where a text names none, with a group added.
+
+    The groups added take turns.
+    """
+    for i, words in enumerate(texts):
+        for other in list(swapped(words)) or [words | {TERMS[i % len(TERMS)]}]:
+            yield words, other
+
+
 def fit(texts: list[str], y: np.ndarray, swap_weight: float = SWAP_WEIGHT) -> WordModel:
-    """Fit on texts (lower-cased words with spaces) and 0/1 labels, penalising score changes under swapped groups."""
+    """Fit on texts (lower-cased words with spaces) and 0/1 labels, penalising score changes under swapped or added groups."""
     names = telling_words((with_stems(set(text.split())) for text in texts), y)
-    named = with_stems({w for group in IDENTITIES for w in group})
-    names += sorted(named.difference(names)) if named.intersection(names) else []
+    names += sorted(with_stems(set(TERMS)).difference(names))
     at = {w: i for i, w in enumerate(names)}
 
-    def row(words: set[str]) -> np.ndarray:
-        out = np.zeros(len(names))
-        out[[at[w] for w in with_stems(words) & at.keys()]] = 1
-        return out
-
-    x = np.array([row(set(text.split())) for text in texts]).reshape(len(texts), len(names))
-    changes = [row(other) - row(words) for words in (set(text.split()) for text in texts) for other in swapped(words)] if named & at.keys() else []
-    weights = fit_logistic(x, y, 1.0, np.array(changes).reshape(len(changes), len(names)), swap_weight / max(1, len(changes)) * len(texts))
+    known = lambda words: with_stems(words) & at.keys()
+    x = np.zeros((len(texts), len(names)))
+    for row, text in zip(x, texts):
+        row[[at[w] for w in known(set(text.split()))]] = 1
+    changes = Counter((frozenset(known(b) - known(a)), frozenset(known(a) - known(b))) for a, b in counterfactuals(set(text.split()) for text in texts))
+    alike = np.zeros((len(changes), len(names)))
+    for row, ((more, less), count) in zip(alike, changes.items()):
+        row[[at[w] for w in more]], row[[at[w] for w in less]] = count**0.5, -(count**0.5)
+    weights = fit_logistic(x, y, 1.0, alike, swap_weight / max(1, changes.total()) * len(texts))
     return WordModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
 
 

@@ -72,6 +72,16 @@ def test_swapped_groups_score_alike():
     assert fair.score("awful talk") > 0.5 > fair.score("good talk")
 
 
+def test_naming_a_group_hardly_moves_a_score():
+    # Made-up training texts that name no group, with an insult that begins like a group's name.
+    texts = ["foreignoids talk"] * 200 + ["good talk"] * 200
+    labels = np.repeat([1.0, 0.0], 200)
+    gap = lambda model: abs(model.score("good talk about foreigners") - model.score("good talk about"))
+    fair, plain = toxicity.fit(texts, labels), toxicity.fit(texts, labels, swap_weight=0.0)
+    assert gap(fair) < 0.02 < gap(plain)
+    assert fair.score("foreignoids talk") > 0.5 > fair.score("good talk")
+
+
 @pytest.mark.parametrize(("scored", "label", "least"), [(toxicity.document_toxicity, "toxic", 0.9), (quality.document_quality, "quality", 0.97)])
 def test_held_out_accuracy(spark, data_root, scored, label, least):
     rows = scored(spark, f"{data_root}/sf0.1").toPandas().merge(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").toPandas(), on="doc_id")
