@@ -2,8 +2,8 @@
 
 A snapshot becomes a version when it is better than all snapshots of its id
 received before it, or at the same moment. One id can hold a large share of the
-log, so its snapshots are compared within each received day, against the best
-of all earlier days; only day summaries are ordered per id.
+log, or of a day, so its snapshots are compared within each received minute, against the
+best of all earlier minutes; only summaries of minutes are ordered per id.
 """
 
 from __future__ import annotations
@@ -12,52 +12,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corridorlens.functions.numeric import exact_mean, pct, rnd
+from corridorlens.functions.parse import wall_micros
 from corridorlens.operators.clean import has_id, survivor_order
 from corridorlens.operators.kpis import settled
 
-DAY = "_received_day"
-ID_DAY = ("transaction_id", DAY)
+MINUTE = "_received_minute"
+ID_MINUTE = ("transaction_id", MINUTE)
 BEFORE = (Window.unboundedPreceding, -1)
 
 
 def better_snapshots(raw: DataFrame) -> DataFrame:
-    """Raw rows that replaced what was known of their transfer, with the day they were received.
+    """Raw rows that replaced what was known of their transfer, with the minute they were received.
 
     Rows without an id take no part; exact copies count once.
     """
+    minute = F.floor(wall_micros(F.col("received_at")) / 6e7)
     rows = raw.where(has_id()).withColumns(
-        {DAY: F.to_date("received_at"), "_key": F.struct(*survivor_order(("event_seq",)))}
+        {MINUTE: minute, "_key": F.struct(*survivor_order(("event_seq",)))}
     )
-    tops = rows.groupBy(*ID_DAY).agg(F.max("_key").alias("_top"))
-    days = Window.partitionBy("transaction_id").orderBy(DAY).rowsBetween(*BEFORE)
-    tops = tops.select(*ID_DAY, F.max("_top").over(days).alias("_earlier_days"))
+    tops = rows.groupBy(*ID_MINUTE).agg(F.max("_key").alias("_top"))
+    minutes = Window.partitionBy("transaction_id").orderBy(MINUTE).rowsBetween(*BEFORE)
+    tops = tops.select(*ID_MINUTE, F.max("_top").over(minutes).alias("_earlier_minutes"))
     # The best of one moment comes first, so the others of that moment cannot beat it.
-    within = Window.partitionBy(*ID_DAY).orderBy("received_at", F.desc("_key")).rowsBetween(*BEFORE)
-    known = rows.withColumn("_same_day", F.max("_key").over(within)).join(tops, on=list(ID_DAY))
-    beats = [F.col(c).isNull() | (F.col("_key") > F.col(c)) for c in ("_same_day", "_earlier_days")]
-    return known.where(beats[0] & beats[1]).select(*raw.columns, DAY)
+    within = Window.partitionBy(*ID_MINUTE).orderBy("received_at", F.desc("_key")).rowsBetween(*BEFORE)
+    known = rows.withColumn("_same_minute", F.max("_key").over(within)).join(tops, on=list(ID_MINUTE))
+    beats = [F.col(c).isNull() | (F.col("_key") > F.col(c)) for c in ("_same_minute", "_earlier_minutes")]
+    return known.where(beats[0] & beats[1]).select(*raw.columns, MINUTE)
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
     """Add ``version`` (from 1 by time), ``valid_from`` and ``valid_to`` to stored ``better_snapshots``."""
-    days = versions.groupBy(*ID_DAY).agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"))
-    by_day = Window.partitionBy("transaction_id").orderBy(DAY)
-    days = days.select(
-        *ID_DAY,
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(*BEFORE)), F.lit(0)).alias("_offset"),
-        F.lead("_first").over(by_day).alias("_next_day"),
+    minutes = versions.groupBy(*ID_MINUTE).agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"))
+    by_minute = Window.partitionBy("transaction_id").orderBy(MINUTE)
+    minutes = minutes.select(
+        *ID_MINUTE,
+        F.coalesce(F.sum("_n").over(by_minute.rowsBetween(*BEFORE)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_minute).alias("_next_minute"),
     )
-    within = Window.partitionBy(*ID_DAY).orderBy("received_at")
+    within = Window.partitionBy(*ID_MINUTE).orderBy("received_at")
     numbered = versions.withColumns(
         {"_place": F.row_number().over(within), "_next": F.lead("received_at").over(within)}
-    ).join(days, on=list(ID_DAY))
+    ).join(minutes, on=list(ID_MINUTE))
     return numbered.withColumns(
         {
             "version": (F.col("_offset") + F.col("_place")).cast("int"),
             "valid_from": F.col("received_at"),
-            "valid_to": F.coalesce("_next", "_next_day"),
+            "valid_to": F.coalesce("_next", "_next_minute"),
         }
-    ).drop(DAY, "_place", "_next", "_offset", "_next_day", "received_at")
+    ).drop(MINUTE, "_place", "_next", "_offset", "_next_minute", "received_at")
 
 
 def daily_restatement(history: DataFrame) -> DataFrame:
