@@ -2,8 +2,8 @@
 
 A snapshot becomes a version when it is better than all snapshots of its id
 received before it, or at the same moment. One id can hold a large share of the
-log, or of a day, so its snapshots are compared within each received minute, against the
-best of all earlier minutes; only summaries of minutes are ordered per id.
+log, or of a day, so its snapshots are compared within each received hour, against the
+best of all earlier hours; only summaries of hours are ordered per id.
 """
 
 from __future__ import annotations
@@ -16,50 +16,50 @@ from corridorlens.functions.parse import wall_micros
 from corridorlens.operators.clean import has_id, survivor_order
 from corridorlens.operators.kpis import settled
 
-MINUTE = "_received_minute"
-ID_MINUTE = ("transaction_id", MINUTE)
+HOUR = "_received_hour"
+ID_HOUR = ("transaction_id", HOUR)
 BEFORE = (Window.unboundedPreceding, -1)
 
 
 def better_snapshots(raw: DataFrame) -> DataFrame:
-    """Raw rows that replaced what was known of their transfer, with the minute they were received.
+    """Raw rows that replaced what was known of their transfer, with the hour they were received.
 
     Rows without an id take no part; exact copies count once.
     """
-    minute = F.floor(wall_micros(F.col("received_at")) / 6e7)
+    hour = F.floor(wall_micros(F.col("received_at")) / 3.6e9)
     rows = raw.where(has_id()).withColumns(
-        {MINUTE: minute, "_key": F.struct(*survivor_order(("event_seq",)))}
+        {HOUR: hour, "_key": F.struct(*survivor_order(("event_seq",)))}
     )
-    tops = rows.groupBy(*ID_MINUTE).agg(F.max("_key").alias("_top"))
-    minutes = Window.partitionBy("transaction_id").orderBy(MINUTE).rowsBetween(*BEFORE)
-    tops = tops.select(*ID_MINUTE, F.max("_top").over(minutes).alias("_earlier_minutes"))
+    tops = rows.groupBy(*ID_HOUR).agg(F.max("_key").alias("_top"))
+    hours = Window.partitionBy("transaction_id").orderBy(HOUR).rowsBetween(*BEFORE)
+    tops = tops.select(*ID_HOUR, F.max("_top").over(hours).alias("_earlier_hours"))
     # The best of one moment comes first, so the others of that moment cannot beat it.
-    within = Window.partitionBy(*ID_MINUTE).orderBy("received_at", F.desc("_key")).rowsBetween(*BEFORE)
-    known = rows.withColumn("_same_minute", F.max("_key").over(within)).join(tops, on=list(ID_MINUTE))
-    beats = [F.col(c).isNull() | (F.col("_key") > F.col(c)) for c in ("_same_minute", "_earlier_minutes")]
-    return known.where(beats[0] & beats[1]).select(*raw.columns, MINUTE)
+    within = Window.partitionBy(*ID_HOUR).orderBy("received_at", F.desc("_key")).rowsBetween(*BEFORE)
+    known = rows.withColumn("_same_hour", F.max("_key").over(within)).join(tops, on=list(ID_HOUR))
+    beats = [F.col(c).isNull() | (F.col("_key") > F.col(c)) for c in ("_same_hour", "_earlier_hours")]
+    return known.where(beats[0] & beats[1]).select(*raw.columns, HOUR)
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
     """Add ``version`` (from 1 by time), ``valid_from`` and ``valid_to`` to stored ``better_snapshots``."""
-    minutes = versions.groupBy(*ID_MINUTE).agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"))
-    by_minute = Window.partitionBy("transaction_id").orderBy(MINUTE)
-    minutes = minutes.select(
-        *ID_MINUTE,
-        F.coalesce(F.sum("_n").over(by_minute.rowsBetween(*BEFORE)), F.lit(0)).alias("_offset"),
-        F.lead("_first").over(by_minute).alias("_next_minute"),
+    hours = versions.groupBy(*ID_HOUR).agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"))
+    by_hour = Window.partitionBy("transaction_id").orderBy(HOUR)
+    hours = hours.select(
+        *ID_HOUR,
+        F.coalesce(F.sum("_n").over(by_hour.rowsBetween(*BEFORE)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_hour).alias("_next_hour"),
     )
-    within = Window.partitionBy(*ID_MINUTE).orderBy("received_at")
+    within = Window.partitionBy(*ID_HOUR).orderBy("received_at")
     numbered = versions.withColumns(
         {"_place": F.row_number().over(within), "_next": F.lead("received_at").over(within)}
-    ).join(minutes, on=list(ID_MINUTE))
+    ).join(hours, on=list(ID_HOUR))
     return numbered.withColumns(
         {
             "version": (F.col("_offset") + F.col("_place")).cast("int"),
             "valid_from": F.col("received_at"),
-            "valid_to": F.coalesce("_next", "_next_minute"),
+            "valid_to": F.coalesce("_next", "_next_hour"),
         }
-    ).drop(MINUTE, "_place", "_next", "_offset", "_next_minute", "received_at")
+    ).drop(HOUR, "_place", "_next", "_offset", "_next_hour", "received_at")
 
 
 def daily_restatement(history: DataFrame) -> DataFrame:
