@@ -2,31 +2,24 @@
 
 The input is the change log of the continuous fact table
 (``transfer_log.read_change_stream``), which holds at most one row per id and
-batch however often an id was sent. Per transfer id, a stateful operator (``applyInPandasWithState``) remembers the
-sort key of the surviving snapshot and what that transfer contributes to the
-KPIs (its corridor, whether it completed, failed or settled, and its settled
-amount). When a micro-batch brings a better snapshot, the operator emits the
-old contribution with sign -1 and the new one with sign +1. The sink sums
-these signed deltas per corridor and adds them to the running totals of the
-previous batch, writing one small totals table per batch id, so a replayed
-batch rewrites the same version. The work per batch therefore grows with the
-batch, not with the number of transfers seen so far.
-
-The sort key and the contribution are computed by Spark before the stateful
-step; the Python function only compares the keys of one id's rows.
+batch however often an id was sent. For every transfer that a micro-batch
+improves, the sink stores the sort key of its surviving snapshot and what that
+counts for (its corridor, whether it completed, failed or settled, and its
+settled amount), next to what the transfer counted for before. The totals of a
+batch are those of the batch before it, plus the new contributions, minus the
+ones they replace. Everything is written per batch id, so a replayed batch
+rewrites the same versions, and a restart goes on from the stored ones.
+
+All of it is joins and aggregates over whole micro-batches. Earlier contributions
+are only searched for the transfers of the batch, and are brought together in a
+snapshot now and then.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corridorlens.functions.numeric import pct, rnd
 from corridorlens.functions.parse import amount_is_valid, parse_amount, parse_stage_time, wall_micros
@@ -34,20 +27,11 @@ from corridorlens.functions.status import status_rank
 from corridorlens.operators.clean import has_id, normalized_category
 
 KEY_FIELDS = ("rank", "undated", "initiated_us", "seq")
-STATE_SCHEMA = (
-    "rank int, undated boolean, initiated_us long, seq long, "
-    "corridor string, completed boolean, failed boolean, settled boolean, amount_micros long"
-)
-DELTA_SCHEMA = "sign int, corridor string, completed boolean, failed boolean, settled boolean, amount_micros long"
+CONTRIBUTION = ("corridor", "completed", "failed", "settled", "amount_micros")
 TOTALS_SCHEMA = (
     "corridor string, rows bigint, dropped_off bigint, completed bigint, failed bigint, settled bigint, "
     "settled_micros decimal(38,0)"
 )
-CONTRIBUTION = ("corridor", "completed", "failed", "settled", "amount_micros")
-
-# The stateful function is shipped to the Python workers by value, so they do
-# not need this package installed; it uses only pandas and names defined here.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Amounts are carried as whole micro-dollars (valid amounts have at most six
 # decimals in the exact sums, and are at most 1,000,000).
@@ -78,32 +62,33 @@ def keyed_contributions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _native(value):
-    """A NumPy scalar as the plain Python value the state store accepts."""
-    return value.item() if hasattr(value, "item") else value
+def _best(rows: DataFrame) -> DataFrame:
+    """One row per transfer: that of its best snapshot."""
+    best = F.max(F.struct(*KEY_FIELDS, *CONTRIBUTION)).alias("best")
+    return rows.groupBy("transaction_id").agg(best).select("transaction_id", "best.*")
 
 
-def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit signed contribution changes when an id's surviving snapshot improves."""
-    rows = (row for batch in batches for row in batch[[*KEY_FIELDS, *CONTRIBUTION]].itertuples(index=False, name=None))
-    best = tuple(map(_native, max(rows, key=lambda row: row[:4])))
-    new_key, new_part = best[:4], best[4:]
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if new_key <= tuple(old[:4]):
-            return
-        out.append((-1, *old[4:]))
-    out.append((1, *new_part))
-    state.update((*new_key, *new_part))
-    yield pd.DataFrame(out, columns=["sign", *CONTRIBUTION])
+def improvements(rows: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The best of ``rows`` per transfer, if better than all ``counted`` ones, with the best of those as ``before`` (or null)."""
+    best = _best(rows)
+    if counted is None:
+        counted = rows.limit(0)
+    earlier = _best(counted.join(rows.select("transaction_id"), "transaction_id", "left_semi"))
+    earlier = earlier.select("transaction_id", F.struct(*KEY_FIELDS, *CONTRIBUTION).alias("before"))
+    better = F.struct(*KEY_FIELDS) > F.struct(*[f"before.{k}" for k in KEY_FIELDS])
+    return best.join(earlier, "transaction_id", "left").where(F.col("before").isNull() | better)
 
 
-def corridor_deltas(changes: DataFrame) -> DataFrame:
-    """Streaming signed contribution changes, one or two rows per improved transfer."""
-    return keyed_contributions(changes).groupBy("transaction_id").applyInPandasWithState(
-        revise, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _counted_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What transfers counted for before ``batch_id``: the newest snapshot and the changes since (None before the first)."""
+    changes = _all_versions(spark, f"{path}/changes")
+    if changes is None:
+        return None
+    changes, last = changes.where(F.col("v") < batch_id), _latest_version(spark, f"{path}/snapshots", batch_id)
+    kept = ("transaction_id", *KEY_FIELDS, *CONTRIBUTION)
+    if last is None:
+        return changes.select(*kept)
+    return spark.read.parquet(f"{path}/snapshots/v={last}").unionByName(changes.where(F.col("v") > last).select(*kept))
 
 
 def _signed_totals(deltas: DataFrame) -> DataFrame:
@@ -118,38 +103,48 @@ def _signed_totals(deltas: DataFrame) -> DataFrame:
     )
 
 
-def start_live_kpi_stream(changes: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep running per-corridor totals current; version ``v`` holds the totals after batch ``v``."""
-    spark = changes.sparkSession
+def start_live_kpi_stream(
+    changes: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
+) -> StreamingQuery:
+    """Keep running per-corridor totals current; version ``v`` holds the totals after batch ``v``.
+
+    What each transfer counts for is kept next to ``totals_path``; every
+    ``compact_every`` batches a snapshot of it is written.
+    """
+    spark, counted = changes.sparkSession, f"{totals_path.rstrip('/')}-counted"
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
-        deltas = _signed_totals(batch)
+        version = f"{counted}/changes/v={batch_id}"
+        improvements(batch, _counted_before(spark, counted, batch_id)).write.mode("overwrite").parquet(version)
+        improved = spark.read.parquet(version)
+        replaced = improved.where("before is not null").select(F.lit(-1).alias("sign"), *[f"before.{c}" for c in CONTRIBUTION])
+        deltas = _signed_totals(improved.select(F.lit(1).alias("sign"), *CONTRIBUTION).unionByName(replaced))
         previous = _totals_before(spark, totals_path, batch_id)
         both = deltas if previous is None else deltas.unionByName(previous)
         totals = both.groupBy("corridor").agg(
             *[F.sum(c).alias(c) for c in ("rows", "dropped_off", "completed", "failed", "settled", "settled_micros")]
         )
         totals.where(F.col("rows") != 0).write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _best(_counted_before(spark, counted, batch_id + 1)).write.mode("overwrite").parquet(f"{counted}/snapshots/v={batch_id}")
 
-    writer = (
-        corridor_deltas(changes).writeStream.outputMode("append").foreachBatch(accumulate).option("checkpointLocation", checkpoint)
-    )
+    writer = keyed_contributions(changes).writeStream.foreachBatch(accumulate).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _all_versions(spark: SparkSession, totals_path: str) -> DataFrame | None:
+def _all_versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(totals_path)
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
-def _latest_version(spark: SparkSession, totals_path: str, before: int | None = None) -> int | None:
-    """Number of the newest totals version (older than ``before`` if given), from the folder listing."""
-    versions = _all_versions(spark, totals_path)
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest version in a folder (older than ``before`` if given), from the folder listing."""
+    versions = _all_versions(spark, path)
     if versions is None:
         return None
     if before is not None:

@@ -94,6 +94,27 @@ def test_live_kpis_get_a_busy_transfer_once_per_batch(spark, scratch):
     assert tuple(live.live_headline(live.current_totals(spark, totals)).first()) == (2, 1, 1, 50.0, 50.0, 10.0)
 
 
+def _live_after_each(spark, folder, deliveries, view):
+    """First rows of a live view after each delivery of made-up snapshots, with a restart in between."""
+    schema, seen = raw_frame(spark, [{}]).schema, []
+    for rows in deliveries:
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        changes = tl.read_raw_stream(spark, f"{folder}/in", schema)
+        query = live.start_live_kpi_stream(changes, f"{folder}/totals", f"{folder}/checkpoint", compact_every=2)
+        tl.run_to_end(query)
+        assert not query.lastProgress["stateOperators"]  # nothing is called once per transfer
+        seen.append([tuple(r) for r in view(live.current_totals(spark, f"{folder}/totals")).collect()])
+    return seen
+
+
+def test_live_dropoff_revises_earlier_batches(spark, scratch):
+    one = {"send_country": "US", "receive_country": "MX", "transaction_id": "a"}
+    other = {**one, "transaction_id": "b", "status": "initiated"}
+    deliveries = [[{**one, "status": "authorized"}, other], [{**one, "status": "completed"}], [{**one, "status": "initiated"}], [{**other, "status": "completed"}]]
+    seen = _live_after_each(spark, os.path.join(scratch, "live-dropoff"), deliveries, live.live_dropoff)
+    assert [[r[1:] for r in rows] for rows in seen] == [[(2, 2, 100.0)], [(2, 1, 50.0)], [(2, 1, 50.0)], [(2, 0, 0.0)]]
+
+
 def test_live_kpis_before_any_row(spark, scratch):
     paths, totals = tl.StreamPaths(os.path.join(scratch, "idle-job")), os.path.join(scratch, "idle-totals")
     changes = tl.read_change_stream(spark, paths, raw_frame(spark, [{}]).schema)
