@@ -115,6 +115,13 @@ def test_live_dropoff_revises_earlier_batches(spark, scratch):
     assert [[r[1:] for r in rows] for rows in seen] == [[(2, 2, 100.0)], [(2, 1, 50.0)], [(2, 1, 50.0)], [(2, 0, 0.0)]]
 
 
+def test_live_headline_revises_settled_amounts(spark, scratch):
+    one, other = {"transaction_id": "a", "status": "completed"}, {"transaction_id": "b", "status": "failed", "amount_usd": "7"}
+    deliveries = [[{**one, "amount_usd": "10"}, other], [other, {**one, "amount_usd": "30"}], [{**other, "status": "completed"}]]
+    seen = _live_after_each(spark, os.path.join(scratch, "live-headline"), deliveries, live.live_headline)
+    assert seen == [[(2, 1, 1, 50.0, 50.0, 10.0)], [(2, 1, 1, 50.0, 50.0, 30.0)], [(2, 2, 0, 100.0, 0.0, 18.5)]]
+
+
 def test_live_kpis_before_any_row(spark, scratch):
     paths, totals = tl.StreamPaths(os.path.join(scratch, "idle-job")), os.path.join(scratch, "idle-totals")
     changes = tl.read_change_stream(spark, paths, raw_frame(spark, [{}]).schema)
