@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from corridorlens.llm import line_dedup, simhash
 from corridorlens.llm.components import connected_components
@@ -93,3 +94,30 @@ def test_short_lines_are_kept_once(spark, docs_of):
     docs = docs_of("all rights reserved.\n\nfirst", "second\n\nAll rights  reserved.", "all rights reserved.")
     texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs).collect()}
     assert texts == {0: "all rights reserved.\n\nfirst", 1: "second\n", 2: ""}
+
+
+def test_lines_compared_side_by_side(monkeypatch):
+    """Same verdicts as edit distances one by one, for made-up lines around multiples of 64 characters."""
+    monkeypatch.setattr(line_dedup, "FEW", 1)
+    rng, texts = random.Random(8), []
+    for size in (5, 40, 63, 64, 65, 128, 190):
+        line = rng.choices("abcde fgh", k=size)
+        for edits in (0, 0.1, 0.15, 0.2, 0.25, 0.3):
+            changed = list(line)
+            for _ in range(int(edits * size)):
+                i = rng.randrange(len(changed))
+                changed[i : i + rng.randint(0, 1)] = rng.choice(("", "x", "é"))
+            texts.append("".join(changed) or "x")
+    texts.sort(key=len)
+    a, b = np.triu_indices(len(texts), 1)
+    found = line_dedup.LineTexts(texts, np.array([len(t) for t in texts])).similar(a, b)
+    assert found.tolist() == [line_dedup.edit_distance(texts[i], texts[j]) <= (1 - line_dedup.SIMILARITY) * len(texts[j]) for i, j in zip(a, b)]
+    assert 0 < found.sum() < len(found)
+
+
+def test_a_line_in_many_documents_is_no_crowd(monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 8)
+    rows = pd.DataFrame({"part": [1] * 30 + [2] * 20, "id": [5, 6] * 15 + list(range(20))})
+    found = list(line_dedup._runs(rows[i : i + 10] for i in range(0, 50, 10)))
+    assert {(part, crowded) for some, crowded in found for part in some["part"]} == {(1, False), (2, True)}
+    assert {i for some, crowded in found if crowded for i in some["id"]} == set(range(20))
