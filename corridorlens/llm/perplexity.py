@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridorlens.llm.common import WORD, broadcast_if_small, documents
+from corridorlens.llm.lm_scoring import pack, unpack
 from corridorlens.plans.common import materialize
 
 #: Base rules: a text needs this many words, and at most this percentage of them in repeated windows of three.
@@ -16,13 +22,8 @@ MAX_REPEATED_PERCENT = 50
 
 SYMBOLS = "#*$%&|<>"
 
-#: The model knows each word that makes up this share of all words, and each pair that makes up the other share.
-#: So it has at most 16,384 words and 1,048,576 pairs, whatever the corpus.
-WORD_SHARE = 2.0**-14
-PAIR_SHARE = 2.0**-20
-
-#: Sorted hash arrays in which the model's entries are stored.
-RUNS = 1 << 16
+#: Words in a block of texts that is worked on at once.
+BLOCK = 1 << 21
 
 #: Texts may be this many interquartile ranges less or more surprising than the quartiles of their language.
 BELOW = 3.0
@@ -84,85 +85,163 @@ def _word_hashes(docs: DataFrame) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.coalesce(F.col("lang"), F.lit("")), w))
 
 
-def _run(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 48).cast("int")
-
-
-def hash_arrays(entries: DataFrame, *values: str) -> DataFrame:
-    """``entries`` (hash, values) as a table of sorted arrays, one for each run of leading hash bits."""
-    packed = entries.groupBy(_run(F.col("hash")).alias("run")).agg(F.sort_array(F.collect_list(F.struct("hash", *values))).alias("all"))
-    return packed.select("run", F.col("all.hash").alias("hashes"), *[F.col(f"all.{v}").alias(v) for v in values])
+BLOCK_SCHEMA = "block bigint, texts array<{texts}>, sizes binary, tokens binary, words binary"
+ASKED_SCHEMA = "shard int, block bigint, hashes binary, counts binary"
+ANSWER_SCHEMA = "kind string, shard int, block bigint, sums binary, times array<bigint>"
+
+
+def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, whose last column holds word hashes: for each word its number among the block's different ones."""
+    context = TaskContext.get()
+    number = context.partitionId() << 32 if context else 0
+    held, size = [], 0
+    for batch in batches:
+        at = 0
+        ends = np.cumsum(pc.list_value_length(batch.column("hashes")).to_numpy(zero_copy_only=False) + 1)
+        while at < len(ends):
+            done = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, done + BLOCK - size, "right")))
+            held.append(batch.slice(at, end - at))
+            size, at = size + int(ends[end - 1] - done), end
+            if size >= BLOCK or at < len(ends):
+                yield _block(number, held)
+                number, held, size = number + 1, [], 0
+    if held:
+        yield _block(number, held)
+
+
+def _block(number: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(held).combine_chunks()
+    hashes = rows.column("hashes").combine_chunks()
+    texts = rows.drop_columns("hashes").to_struct_array().combine_chunks()
+    words, tokens = np.unique(hashes.flatten().to_numpy().view(np.uint64) >> np.uint64(1), return_inverse=True)
+    packed = (pack(pc.list_value_length(hashes).to_numpy()), pack(tokens), _pack_rising(words.view(np.int64)))
+    columns = [pa.array([number]), pa.ListArray.from_arrays([0, len(texts)], texts), *[pa.array([x], pa.binary()) for x in packed]]
+    return pa.RecordBatch.from_arrays(columns, ["block", "texts", "sizes", "tokens", "words"])
+
+
+def _pack_rising(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=0))
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data))
+
+
+class BlockPairs:
+    """The different pairs of neighbouring words in a block, in order of their hashes."""
+
+    def __init__(self, block: pd.Series):
+        self.sizes, tokens, self.words = unpack(block["sizes"]), unpack(block["tokens"]), _unpack_rising(block["words"])
+        follows = np.ones(len(tokens), bool)
+        follows[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = False
+        second = np.flatnonzero(follows)
+        mixed = self.words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        both = (mixed ^ mixed >> np.uint64(29))[tokens[second - 1]] + self.words.view(np.uint64)[tokens[second]]
+        both = (both ^ both >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        both = (both ^ both >> np.uint64(32)) >> np.uint64(1)
+        hashes, first, self.place, self.count = np.unique(both, return_index=True, return_inverse=True, return_counts=True)
+        self.hashes, self.v, self.w = hashes.view(np.int64), tokens[second - 1][first], tokens[second][first]
+
+    def mean(self, values: np.ndarray) -> np.ndarray:
+        """Mean over each text's pairs of the values given for the different ones; not a number for texts without pairs."""
+        pairs = np.maximum(self.sizes - 1, 0)
+        sums = np.bincount(np.repeat(np.arange(len(pairs)), pairs), values[self.place], len(pairs))
+        return np.divide(sums, pairs, out=np.full(len(pairs), np.nan), where=pairs > 0)
+
+
+def _ask(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pd.DataFrame:
+    """A block's counts (a row of them for each kind) for rising hashes, cut by shard."""
+    shard = (hashes * (shards / 2.0**63)).astype(np.int64).clip(0, shards - 1)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    cut = zip(starts.tolist(), [*starts[1:].tolist(), len(shard)])
+    rows = [(int(shard[a]), block, _pack_rising(hashes[a:b]), pack(counts[:, a:b].ravel())) for a, b in cut]
+    return pd.DataFrame(rows, columns=["shard", "block", "hashes", "counts"])
+
+
+def _add_up(asked: DataFrame, kind: str) -> DataFrame:
+    """The sums over all blocks of what each one asked for, and, in a last row, whether it was the first to ask.
+
+    ``times`` tells for how many hashes the first sum is 1, 2, 3, 4 or more.
+    """
 
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        hashes = [_unpack_rising(x) for x in asked["hashes"]]
+        ends = np.cumsum([len(x) for x in hashes])[:-1]
+        counts = np.concatenate([unpack(x).reshape(-1, len(h)) for x, h in zip(asked["counts"], hashes)], axis=1)
+        different, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        sums = np.stack([np.bincount(place, row, len(different)).astype(np.int64) for row in counts])
+        given = np.concatenate([sums[:, place], np.zeros((1, len(place)), np.int64)])
+        given[-1, first] = 1
+        times = np.bincount(np.minimum(sums[0], 5), minlength=6)[1:]
+        out = asked[["shard", "block"]].assign(kind=kind, sums=[pack(x.ravel()) for x in np.split(given, ends, axis=1)])
+        return out.assign(times=[times if i == 0 else None for i in range(len(out))])[["kind", "shard", "block", "sums", "times"]]
 
-def look_up(rows: DataFrame, arrays: DataFrame, hashed: Column, **values: str) -> DataFrame:
-    """``rows`` with the values stored for ``hashed`` (null if it has none) under new names.
+    return asked.groupBy("shard").applyInPandas(answer, ANSWER_SCHEMA)
 
-    The arrays have a size bound by construction, so they go to every executor; the
-    join only finds the array, the place in it is found by the hash.
-    """
-    named = arrays.select(F.col("run").alias("_run"), F.col("hashes").alias("_hashes"), *[F.col(v).alias(f"_{v}") for v in values.values()])
-    place = F.array_position("_hashes", hashed).cast("int")
-    found = rows.join(F.broadcast(named), _run(hashed) == F.col("_run"), "left")
-    return found.select(*rows.columns, *[F.get(f"_{v}", F.nullif(place, F.lit(0)) - 1).alias(name) for name, v in values.items()])
 
+def _sums(answers: pd.DataFrame, kind: str, kinds: int) -> np.ndarray:
+    """A block's answers, put together in the order of its hashes."""
+    given = answers[answers["kind"] == kind].sort_values("shard")["sums"]
+    return np.concatenate([np.zeros((kinds, 0), np.int64), *[unpack(x).reshape(kinds, -1) for x in given]], axis=1)
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """``rows`` once for each of their ``hashes`` but the first: ``v`` before ``w`` (null for texts without pairs)."""
-    hashes, others = F.col("hashes"), [c for c in rows.columns if c != "hashes"]
-    both = F.arrays_zip(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), F.slice(hashes, 2, F.size(hashes)))
-    named = both.cast("array<struct<v: bigint, w: bigint>>")
-    return rows.select(*others, F.explode_outer(named).alias("pair")).select(*others, "pair.v", "pair.w")
 
+def surprises(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``texts`` with ``surprise`` and ``rarity`` instead of their word ``hashes``; both are null for texts without pairs.
 
-class KneserNey:
-    """Word pair model with modified Kneser-Ney smoothing, counted over all texts.
+    ``surprise`` is the mean of minus the log10 chance of each word after the one
+    before it, by a word pair model with modified Kneser-Ney smoothing, counted over all texts.
+    ``rarity`` is the same by the model's lower order: the share of all different
+    pairs that end in the word. Every word and every pair counts, however rare.
 
-    Words below their share count as one unknown word, 0, whose chance is spread over
-    all of them. Pairs below their share keep no entry of their own; what they had goes
-    to the context's weight for the lower order, so chances still add up to 1.
+    Such a model fits no single machine. So each block of texts asks for the
+    counts of its different pairs, then of its different words, and shards add up what
+    all blocks have.
     """
-
-    def __init__(self, spark: SparkSession, docs: DataFrame):
-        texts = docs.select("text", "lang")
-        words = texts.select(F.explode(_word_hashes(texts)).alias("hash")).groupBy("hash").count()
-        words = materialize(spark, words, "word-counts")
-        total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        known = words.where(F.col("count") >= total * WORD_SHARE).select("hash", F.col("hash").alias("id"))
-        known = materialize(spark, hash_arrays(known, "id"), "vocabulary")
-        rows = _pairs(texts.select(_word_hashes(texts).alias("hashes"))).where("v is not null")
-        rows = look_up(look_up(rows, known, F.col("v"), v1="id"), known, F.col("w"), w1="id")
-        pairs = rows.groupBy(F.coalesce("v1", F.lit(0)).alias("v"), F.coalesce("w1", F.lit(0)).alias("w")).count()
-        pairs = materialize(spark, pairs, "pair-counts")
-        n1, n2, n3, n4, types = pairs.agg(*[F.count_if(F.col("count") == i) for i in (1, 2, 3, 4)], F.count("*")).first()
-        y = n1 / (n1 + 2 * n2) if n1 else 0.0
-        cuts = [max(0.0, min(i - (i + 1) * y * after / max(now, 1), float(i))) for i, now, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("count") == 1, cuts[0]).when(F.col("count") == 2, cuts[1]).otherwise(cuts[2])
-        contexts = pairs.groupBy("v").agg(F.sum("count").alias("total"))
-        high = pairs.where(F.col("count") >= total * PAIR_SHARE).join(F.broadcast(contexts), "v")
-        high = high.select("v", F.xxhash64("v", "w").alias("hash"), ((F.col("count") - discount) / F.col("total")).alias("chance"))
-        high = materialize(spark, high, "pair-chances")
-        lower = high.groupBy("v").agg((1 - F.sum("chance")).alias("rest"))
-        before = pairs.groupBy("w").agg((F.count("*") / F.lit(max(types, 1))).alias("follows"))
-        single = before.withColumnRenamed("w", "v").join(lower, "v", "full_outer").select(
-            F.col("v").alias("hash"), F.coalesce("rest", F.lit(1.0)).alias("rest"), F.coalesce("follows", F.lit(0.0)).alias("follows")
-        )
-        self.pairs = materialize(spark, hash_arrays(high.drop("v"), "chance"), "pair-arrays")
-        single = materialize(spark, single, "word-chances")
-        self.words = materialize(spark, hash_arrays(single, "rest", "follows"), "word-arrays")
-        unknown = single.where("hash = 0").first()
-        self.unknown = (unknown["rest"], unknown["follows"]) if unknown else (1.0, 1.0)
-        self.unknown_kinds = max(1, kinds - single.count() + 1)
-
-    def surprise(self, rows: DataFrame) -> DataFrame:
-        """``rows`` of hashes ``v`` and ``w`` with ``surprise``, minus the log10 chance of ``w`` after ``v``."""
-        out = look_up(rows, self.words, F.col("v"), rest="rest")
-        out = look_up(out, self.words, F.col("w"), follows="follows")
-        v, w = F.when(F.col("rest").isNull(), 0).otherwise(F.col("v")), F.when(F.col("follows").isNull(), 0).otherwise(F.col("w"))
-        out = look_up(out, self.pairs, F.xxhash64(v.cast("bigint"), w.cast("bigint")), chance="chance")
-        lower = F.coalesce("rest", F.lit(self.unknown[0])) * F.coalesce("follows", F.lit(self.unknown[1]))
-        chance = F.greatest(F.coalesce("chance", F.lit(0.0)) + lower, F.lit(1e-12))
-        chance = chance / F.when(F.col("follows").isNull(), float(self.unknown_kinds)).otherwise(1.0)
-        return out.withColumn("surprise", F.when(F.col("w").isNotNull(), -F.log10(chance))).drop("rest", "follows", "chance")
+    held = texts.drop("hashes").schema.simpleString()
+    blocks = materialize(spark, texts.mapInArrow(encode_blocks, BLOCK_SCHEMA.format(texts=held)), "text-blocks")
+    shards = max(spark.sparkContext.defaultParallelism, blocks.count())
+    coded = blocks.select("block", "sizes", "tokens", "words")
+
+    def ask_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                p = BlockPairs(block)
+                yield _ask(block["block"], p.hashes, p.count[None], shards)
+
+    pairs = materialize(spark, _add_up(coded.mapInPandas(ask_pairs, ASKED_SCHEMA), "pairs"), "pair-counts")
+    times = pairs.agg(*[F.coalesce(F.sum(F.get("times", F.lit(i))), F.lit(0)) for i in range(5)]).first()
+    cuts, types = discounts(*times[:4]), max(1, sum(times))
+
+    def ask_words(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        p, size = BlockPairs(block.iloc[0]), len(_unpack_rising(block["words"].iloc[0]))
+        count, first = _sums(answers, "pairs", 2)
+        v, w, often = p.v[first > 0], p.w[first > 0], np.minimum(count[first > 0], 3)
+        counts = [np.bincount(p.v, p.count, size), *[np.bincount(v[often == i], minlength=size) for i in (1, 2, 3)], np.bincount(w, minlength=size)]
+        return _ask(block["block"].iloc[0], p.words, np.stack(counts).astype(np.int64), shards)
+
+    asked = coded.groupBy("block").cogroup(pairs.groupBy("block")).applyInPandas(ask_words, ASKED_SCHEMA)
+    words = materialize(spark, _add_up(asked, "words"), "word-counts")
+
+    def finish(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        p = BlockPairs(block.iloc[0])
+        count, _ = _sums(answers, "pairs", 2)
+        total, once, twice, more, follows, _ = _sums(answers, "words", 6)
+        rest, lower = cuts[1] * once + cuts[2] * twice + cuts[3] * more, follows[p.w] / types
+        chance = (count - cuts[np.minimum(count, 3)] + rest[p.v] * lower) / total[p.v]
+        means = [p.mean(-np.log10(x)) for x in (chance, lower)]
+        return pd.DataFrame([[block["block"].iloc[0], *means]], columns=["block", "surprise", "rarity"])
+
+    answers = pairs.unionByName(words).groupBy("block")
+    found = coded.groupBy("block").cogroup(answers).applyInPandas(finish, "block bigint, surprise array<double>, rarity array<double>")
+    rows = blocks.select("block", "texts").join(found, "block").select(F.explode(F.arrays_zip("texts", "surprise", "rarity")).alias("x"))
+    return rows.select("x.texts.*", *[F.nullif(f"x.{c}", F.lit(float("nan"))).alias(c) for c in ("surprise", "rarity")])
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What pairs seen 0, 1, 2, and 3 or more times leave to the lower order, from how many are seen 1 to 4 times."""
+    y = n1 / (n1 + 2 * n2) if n1 else 0.0
+    return np.array([0.0, *[max(0.0, min(i - (i + 1) * y * after / max(now, 1), float(i))) for i, now, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]])
 
 
 def judge_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -170,27 +249,28 @@ def judge_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated
     windows. ``kept`` is false then, and where the logarithm of the perplexity lies
-    further from the quartiles of the text's language than ``BELOW`` or ``ABOVE``
-    interquartile ranges. A null text has no words; a null language is one of its own.
-    Rows keep their number; other columns are ignored; an empty table gives no rows.
+    further above the quartiles of the text's language than ``ABOVE`` interquartile
+    ranges, or that of its words alone further from them than ``BELOW`` or ``ABOVE``.
+    A low perplexity of pairs rejects nothing, as near copies of a good text foretell it, too.
+    A null text has no words; a null language is one of its own. Rows keep their number;
+    other columns are ignored; an empty table gives no rows.
     """
-    model = KneserNey(spark, docs)
     counts = base_counts(F.col("text"))
     tongue = F.xxhash64(F.coalesce("lang", F.lit(""))).alias("tongue")
-    row = F.monotonically_increasing_id().alias("row")
-    rows = docs.select(row, "doc_id", tongue, *[c.alias(n) for n, c in counts.items()], _word_hashes(docs).alias("hashes"))
-    fixed = ["doc_id", "tongue", *counts]
-    scored = model.surprise(_pairs(rows)).groupBy("row").agg(*[F.first(c).alias(c) for c in fixed], F.avg("surprise").alias("surprise"))
-    scored = materialize(spark, scored, "surprise")
+    rows = docs.select("doc_id", tongue, *[c.alias(n) for n, c in counts.items()], _word_hashes(docs).alias("hashes"))
+    scored = materialize(spark, surprises(spark, rows), "surprise")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    quartiles = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10000)).alias("q")
-    bands = scored.where(~failed).groupBy("tongue").agg(quartiles)
-    spread = F.col("q")[1] - F.col("q")[0]
-    bands = bands.select("tongue", (F.col("q")[0] - BELOW * spread).alias("low"), (F.col("q")[1] + ABOVE * spread).alias("high"))
-    within = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
-    return scored.join(broadcast_if_small(bands, 32), "tongue", "left").select(
-        "doc_id", *counts, "base_failed", (~F.col("base_failed") & within).alias("kept"), F.pow(F.lit(10.0), "surprise").alias("perplexity")
+    quartiles = [F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), F.lit(10000)).alias(f"{c}_q") for c in ("surprise", "rarity")]
+    bands = scored.where(~failed).groupBy("tongue").agg(*quartiles)
+
+    def bound(name: str, quartile: int, ranges: float) -> Column:
+        q = F.col(f"{name}_q")
+        return q[quartile] + ranges * (q[1] - q[0])
+
+    within = (F.col("surprise") <= bound("surprise", 1, ABOVE)) & F.col("rarity").between(bound("rarity", 0, -BELOW), bound("rarity", 1, ABOVE))
+    return scored.join(broadcast_if_small(bands, 64), "tongue", "left").select(
+        "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"), F.pow(F.lit(10.0), "surprise").alias("perplexity")
     )
 
 

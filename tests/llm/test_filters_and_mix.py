@@ -62,6 +62,35 @@ def test_base_counts(spark, docs_of, odd):
     assert perplexity.judge_texts(spark, odd.limit(0)).count() == 0
 
 
+def test_perplexity_counts_every_word_and_pair(spark, docs_of, monkeypatch):
+    rng = np.random.default_rng(5)
+    common = [[f"w{int(x)}" for x in rng.zipf(1.3, 400) % 5000] for _ in range(60)]
+    texts = [*common, common[0], ["same"], []]
+    monkeypatch.setattr(perplexity, "BLOCK", 3000)
+    found = {r.doc_id: r.perplexity for r in perplexity.judge_texts(spark, docs_of(*map(" ".join, texts))).collect()}
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    n1, n2, n3, n4 = (sum(c == i for c in pairs.values()) for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    cuts = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    total, rest, follows = Counter(), Counter(), Counter(w for _, w in pairs)
+    for (v, _), c in pairs.items():
+        total[v] += c
+        rest[v] += cuts[min(c, 3)]
+    for i, text in enumerate(texts):
+        chances = [(pairs[v, w] - cuts[min(pairs[v, w], 3)] + rest[v] * follows[w] / len(pairs)) / total[v] for v, w in zip(text, text[1:])]
+        assert found[i] == (pytest.approx(np.exp(-np.mean(np.log(chances)))) if chances else None)
+
+
+def test_texts_far_from_their_language_are_rejected(spark, docs_of):
+    rng = np.random.default_rng(6)
+    usual = [" ".join(f"w{int(x)}" for x in rng.permutation([*rng.integers(0, 10, 150), *rng.integers(10, 2000, 150)])) for _ in range(80)]
+    strange = " ".join(f"x{i}" for i in range(300))
+    simple = " ".join(f"w{int(x)}" for x in rng.integers(0, 10, 60))
+    found = {r.doc_id: r for r in perplexity.judge_texts(spark, docs_of(*usual, usual[0], strange, simple)).collect()}
+    assert not any(found[i].base_failed for i in (0, 80, 81, 82))
+    assert [found[i].kept for i in (0, 80, 81, 82)] == [True, True, False, False]
+
+
 def test_swapped_groups_score_alike():
     # Made-up training texts in which insults happen to stand beside one group's name.
     texts = ["women awful talk"] * 40 + ["men good talk"] * 40 + ["women good"] * 4
