@@ -9,12 +9,12 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import pre_tokenizers
 
-from corridorlens.llm.common import by_size, documents
+from corridorlens.llm.common import documents, slices_by_size
 
 #: How byte-level BPE vocabularies of this family cut a text into pieces that merges never cross.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -184,19 +184,21 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in by_size(batches, "text"):
-            ids = [encoder.encode(t or "") for t in batch["text"]]
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in ids]})
+        for batch in slices_by_size(batches, "text"):
+            ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            out = {"doc_id": batch.column("doc_id"), "n_tokens": sizes}
             out["ids_sha256"] = [hashlib.sha256(i).hexdigest() for i in ids]
             out["decoded_sha256"] = [hashlib.sha256(encoder.decode(i).encode()).hexdigest() for i in ids]
             if with_ids:
-                out["ids"] = [np.frombuffer(i, "<i4") for i in ids]
-            yield out
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                out["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+            yield pa.RecordBatch.from_pydict(out)
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInPandas(scan, schema)
+    return docs.select("doc_id", "text").mapInArrow(scan, schema)
 
 
 def default_tokenizer() -> str:

@@ -7,9 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from corridorlens.llm import bpe, lm_scoring, vector_search
+from corridorlens.llm.common import slices_by_size
 from corridorlens.llm.elias_fano import EliasFano, PairTrie
 
 
@@ -35,6 +37,14 @@ def test_encoding_odd_documents(spark, odd):
     assert all(len(r.ids) == r.n_tokens for r in rows)
 
 
+def test_texts_are_taken_from_large_batches_in_small_slices():
+    texts = [None, "", *["é" * (i % 60) for i in range(500)], "x" * 5000, None, "end"]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(part, pa.string())}) for part in (texts, [], texts[:1])]
+    slices = [s.column("text").to_pylist() for s in slices_by_size(iter(batches), "text", 1000)]
+    assert [t for s in slices for t in s] == texts + texts[:1]
+    assert max(sum(len((t or "").encode()) for t in s[1:]) for s in slices) < 1000
+
+
 def test_elias_fano_and_trie():
     rng = np.random.default_rng(3)
     for size, top in ((0, 5), (1, 1), (500, 100), (800, 2**50)):
